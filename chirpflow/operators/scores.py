@@ -84,12 +84,13 @@ def hashtag_score(pairs: DataFrame, tweets: DataFrame, popular: DataFrame) -> Da
 def latest_contact(pairs: DataFrame, by: str = "id") -> DataFrame:
     """Adds ``abs_latest`` and ``picked``: the newer of the latest reply and retweet.
 
-    With one side only, that side. With both, ``by="id"`` lets the reply win
-    only when its tweet id is larger; ``by="time"`` compares times first (a null
-    time is older than any) and falls back to the id rule on a tie.
+    A side exists when its latest tweet id is set; with one side only, that
+    side wins. With both, ``by="id"`` lets the reply win only when its tweet id
+    is larger; ``by="time"`` compares times first (a null time is older than
+    any) and falls back to the id rule on a tie.
     """
-    has_rp = F.col("rp_count").isNotNull()
-    has_rt = F.col("rt_count").isNotNull()
+    has_rp = F.col("rp_id").isNotNull()
+    has_rt = F.col("rt_id").isNotNull()
     reply_by_id = F.col("rp_id") > F.col("rt_id")
     if by == "id":
         reply_wins = reply_by_id

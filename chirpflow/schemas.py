@@ -66,3 +66,17 @@ SIGHTING_SCHEMA = T.StructType(
         T.StructField("ts", T.TimestampType()),
     ]
 )
+
+TEXT_FEATURE_SCHEMA = T.StructType(
+    [
+        T.StructField("fav_cnt", T.LongType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("fl_cnt", T.LongType()),
+        T.StructField("rt_cnt", T.LongType()),
+        T.StructField("tweet", T.StringType()),
+        T.StructField("epochtime", T.LongType()),
+        T.StructField("censored", T.StringType()),
+        T.StructField("imapctscore", T.DoubleType()),
+        T.StructField("freqmap", T.StringType()),
+    ]
+)
