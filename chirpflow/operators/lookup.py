@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows. A larger table keeps no
-    hint, so Spark plans an ordinary shuffled join for it.
+    ``bound`` is a table with at least as many rows as ``df`` that is cheaper
+    to count, such as the raw lines a distinct word list is built from; by
+    default ``df`` itself is counted. The check counts at most ``max_rows + 1``
+    rows. A larger table keeps no hint, so Spark plans an ordinary shuffled
+    join for it.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (df if bound is None else bound).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.scores import hashtag_score as hashtag_score_expr
 from chirpflow.functions.scores import interaction_score as interaction_score_expr
-from chirpflow.operators.lookup import bounded_broadcast
 
 PAIR_KEY = ["uid", "cid"]
 
@@ -34,7 +33,7 @@ def user_tag_counts(tweets: DataFrame, popular: DataFrame) -> DataFrame:
     tags = tweets.select(
         F.col("user_id_str").alias("user"), F.explode_outer("hashtags").alias("_t")
     ).withColumn("_lt", F.lower(F.col("_t")))
-    pop = bounded_broadcast(popular.select(F.col("tag").alias("_pop")))
+    pop = popular.select(F.col("tag").alias("_pop"))
     kept = tags.join(pop, F.col("_lt") == F.col("_pop"), "left").select(
         "user", F.when(F.col("_pop").isNull(), F.col("_lt")).alias("tag")
     )
@@ -50,12 +49,14 @@ def hashtag_overlap(pairs: DataFrame, tweets: DataFrame, popular: DataFrame) ->
     counts = user_tag_counts(tweets, popular)
     kept = counts.filter(F.col("tag").isNotNull())
     ntags = counts.groupBy("user").agg(F.count("tag").alias("k"))
-    edges = pairs.select(*PAIR_KEY)
-    sized = edges.join(
-        ntags.select(F.col("user").alias("uid"), F.col("k").alias("_ku")), "uid", "left"
-    ).join(ntags.select(F.col("user").alias("cid"), F.col("k").alias("_kc")), "cid", "left")
+    sized = (
+        pairs.select(*PAIR_KEY)
+        .join(ntags.select(F.col("user").alias("uid"), F.col("k").alias("_ku")), "uid", "left")
+        .join(ntags.select(F.col("user").alias("cid"), F.col("k").alias("_kc")), "cid", "left")
+        .withColumn("_both", F.col("_ku").isNotNull() & F.col("_kc").isNotNull())
+    )
     small_is_cid = F.col("_kc") < F.col("_ku")
-    expand = sized.filter(F.col("_ku").isNotNull() & F.col("_kc").isNotNull()).select(
+    expand = sized.filter("_both").select(
         *PAIR_KEY,
         F.when(small_is_cid, F.col("cid")).otherwise(F.col("uid")).alias("_s"),
         F.when(small_is_cid, F.col("uid")).otherwise(F.col("cid")).alias("_o"),
@@ -65,13 +66,15 @@ def hashtag_overlap(pairs: DataFrame, tweets: DataFrame, popular: DataFrame) ->
     shared = (
         expand.join(mine, "_s")
         .join(theirs, ["_o", "tag"])
-        .groupBy(*PAIR_KEY)
-        .agg(F.sum(F.col("_ns") + F.col("_no")).alias("_m"))
+        .select(*PAIR_KEY, F.lit(True).alias("_both"), (F.col("_ns") + F.col("_no")).alias("_v"))
     )
-    both = F.col("_ku").isNotNull() & F.col("_kc").isNotNull()
-    return sized.join(shared, PAIR_KEY, "left").select(
-        *PAIR_KEY, F.when(both, F.coalesce(F.col("_m"), F.lit(0).cast("bigint"))).alias("m")
+    # Every pair contributes a zero row, so one aggregation both sums the shared
+    # counts and keeps pairs without any shared tag.
+    zero = sized.select(*PAIR_KEY, "_both", F.lit(0).cast("bigint").alias("_v"))
+    total = zero.unionByName(shared).groupBy(*PAIR_KEY).agg(
+        F.bool_and("_both").alias("_both"), F.sum("_v").alias("_m")
     )
+    return total.select(*PAIR_KEY, F.when(F.col("_both"), F.col("_m")).alias("m"))
 
 
 def hashtag_score(pairs: DataFrame, tweets: DataFrame, popular: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Text features of tweets: tokens, stop words, term counts, impact and censoring.
 
 Word lists are tables, so membership is a join: a text's words are exploded,
-matched against the size-checked broadcast list and aggregated back to one
-row per input row. The aggregation groups by the row's key together with the
-columns it carries, so it needs no join back to the input. When the input is
+matched against the list and aggregated back to one row per input row. Lists
+loaded with ``chirpflow.sources.lexicons`` carry a size-checked broadcast
+hint; for any other list Spark chooses the join from its size statistics.
+The aggregation groups by the row's key together with the columns it
+carries, so it needs no join back to the input. When the input is
 already partitioned by its key (as after deduplication by tweet id), Spark
 adds no shuffle for it at all; otherwise each row is first collapsed map-side,
 so only one row per input row crosses the network.
@@ -15,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import alnum_runs, mask_word, strip_urls, words
-from chirpflow.operators.lookup import bounded_broadcast
 
 # Censoring only looks at candidates of at least this many characters.
 MIN_CENSOR_LENGTH = 3
@@ -34,12 +35,12 @@ def tokenize(df: DataFrame, text: str = "text", keep: tuple[str, ...] = ("id",))
 
 def remove_stop_words(tokens: DataFrame, stop: DataFrame, term: str = "term") -> DataFrame:
     """Tokens whose lower-case form is not a stop word, positions unchanged."""
-    sw = bounded_broadcast(stop.select(F.col("word").alias("_stop")))
+    sw = stop.select(F.col("word").alias("_stop"))
     return tokens.join(sw, F.lower(F.col(term)) == F.col("_stop"), "left_anti")
 
 
 def _mark_stop(exploded: DataFrame, stop: DataFrame, term: str) -> DataFrame:
-    sw = bounded_broadcast(stop.select(F.col("word").alias("_stop")))
+    sw = stop.select(F.col("word").alias("_stop"))
     return exploded.join(sw, F.lower(F.col(term)) == F.col("_stop"), "left")
 
 
@@ -129,7 +130,7 @@ def censor(
     """
     cols = df.columns
     x = df.select(*cols, F.posexplode_outer(alnum_runs(F.col(text))).alias("_pos", "_tok"))
-    ban = bounded_broadcast(banned.select(F.col("word").alias("_ban")))
+    ban = banned.select(F.col("word").alias("_ban"))
     x = x.join(
         ban,
         (F.lower(F.col("_tok")) == F.col("_ban")) & (F.length(F.col("_tok")) >= MIN_CENSOR_LENGTH),

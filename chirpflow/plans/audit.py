@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.operators import audit
-from chirpflow.operators.lookup import bounded_broadcast
 from chirpflow.plans.text import impact_table, text_base
 from chirpflow.sources import lexicons
 from chirpflow.sources.tweets import raw_tweets
@@ -54,6 +53,10 @@ def reconcile_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_impact_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile a repeatable sample of claims; the sample is small and broadcast."""
-    sample = bounded_broadcast(sample_claim_rows(score_claims(spark, folder)))
+    """Reconcile a repeatable sample of claims.
+
+    The sample has at most ``SAMPLE_SIZE`` rows by construction, so it is
+    broadcast into the claim-id semi-join without a count.
+    """
+    sample = F.broadcast(sample_claim_rows(score_claims(spark, folder)))
     return reconcile(spark, sample, raw_tweets(spark, folder), lexicons.stop_words(spark, folder))

@@ -39,6 +39,7 @@ PAIR_FEATURE_COLUMNS = [
 ]
 
 GRAPH_STAGES = (
+    "valid_tweets",
     "tweets",
     "users",
     "reply_summary",
@@ -112,7 +113,10 @@ def graph_stages(
     """Run the graph stages up to and including ``until`` under ``out_dir``.
 
     Returns the stored tables by stage name. Each stage reads the stored tables
-    of earlier stages, so lineage is cut at every stage boundary.
+    of earlier stages, so lineage is cut at every stage boundary. The raw
+    captures are validated and deduplicated once (``valid_tweets``); the clean
+    tweet and users tables are both derived from that stage, so the raw table
+    is shuffled by id only once.
     """
     if until not in GRAPH_STAGES:
         raise ValueError(f"unknown stage {until!r}")
@@ -124,8 +128,9 @@ def graph_stages(
         if name in wanted:
             done[name] = stages.materialize(spark, path[name], build, writer)
 
-    stage("tweets", lambda: build_tweets_table(raw))
-    stage("users", lambda: build_users_table(raw))
+    stage("valid_tweets", lambda: valid_tagged_tweets(raw))
+    stage("tweets", lambda: tweets.clean_tweet_table(done["valid_tweets"]))
+    stage("users", lambda: tweets.latest_profiles(tweets.user_sightings(done["valid_tweets"])))
     stage("reply_summary", lambda: summary_table(done["tweets"], "reply"))
     stage("retweet_summary", lambda: summary_table(done["tweets"], "retweet"))
     stage("hashtag_bags", lambda: interactions.user_hashtag_bags(done["tweets"]))
