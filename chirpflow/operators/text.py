@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chirpflow.functions.scores import rounded
 from chirpflow.functions.text import alnum_runs, mask_word, strip_urls, words
 
 # Censoring only looks at candidates of at least this many characters.
@@ -155,7 +156,7 @@ def topic_tfidf(
     ``tweets`` has one row per tweet with ``id``, ``text``, ``epoch`` and
     ``user_id``; bounds are inclusive and nulls are out of range. ``N`` counts
     every tweet in range, with or without words, as a scalar subquery that
-    Spark runs once. ``score = tf_sum * ln(N / df)``.
+    Spark runs once. ``score = tf_sum * ln(N / df)``, rounded like all scores.
     """
     chosen = tweets.filter(
         F.col("epoch").between(t_from, t_to) & F.col("user_id").between(u_from, u_to)
@@ -166,4 +167,4 @@ def topic_tfidf(
     per_term = per_tweet.groupBy("term").agg(
         F.sum("n").alias("tf_sum"), F.count(F.lit(1)).alias("df")
     )
-    return per_term.withColumn("score", F.col("tf_sum") * F.log(n_tweets / F.col("df")))
+    return per_term.withColumn("score", rounded(F.col("tf_sum") * F.log(n_tweets / F.col("df"))))

@@ -7,6 +7,8 @@ per tweet id, the surviving row is the first when ordered by the other
 columns, nulls first, as in the Spark job.
 """
 
+# Scores are rounded to 10 decimal places, as in the Spark job.
+
 # Tweet time text to a UTC timestamp; anything but the exact pattern is null.
 TWEET_TIME_SQL = """CASE WHEN regexp_full_match(substr({c}, 5),
     '[A-Za-z]{{3}} [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}} [0-9]{{4}}')
@@ -112,7 +114,7 @@ hs AS (
   LEFT JOIN shared s ON s.uid = p.uid AND s.cid = p.cid
 ),
 hscore AS (
-  SELECT uid, cid, m, CASE WHEN m > 10 THEN 1 + ln(m - 9) ELSE 1.0 END AS hscore FROM hs
+  SELECT uid, cid, m, CASE WHEN m > 10 THEN round(1 + ln(m - 9), 10) ELSE 1.0 END AS hscore FROM hs
 )"""
 
 
@@ -235,7 +237,7 @@ MERGE_INTERACTIONS_SQL = (
 INTERACTION_SCORE_SQL = (
     _with(*_MERGE)
     + """SELECT uid, cid, coalesce(rp_count, 0) AS rp_count, coalesce(rt_count, 0) AS rt_count,
-  ln(1 + 2 * coalesce(rp_count, 0) + coalesce(rt_count, 0)) AS intscore FROM merged"""
+  round(ln(1 + 2 * coalesce(rp_count, 0) + coalesce(rt_count, 0)), 10) AS intscore FROM merged"""
 )
 
 TOP_INTERACTING_PAIRS_SQL = (
@@ -244,7 +246,7 @@ TOP_INTERACTING_PAIRS_SQL = (
   CAST(row_number() OVER (ORDER BY 2 * rp_count + rt_count DESC, uid ASC, cid ASC) AS INTEGER) AS rank
 FROM (
   SELECT uid, cid, coalesce(rp_count, 0) AS rp_count, coalesce(rt_count, 0) AS rt_count,
-    ln(1 + 2 * coalesce(rp_count, 0) + coalesce(rt_count, 0)) AS intscore FROM merged
+    round(ln(1 + 2 * coalesce(rp_count, 0) + coalesce(rt_count, 0)), 10) AS intscore FROM merged
 )
 QUALIFY rank <= 100"""
 )
@@ -285,7 +287,7 @@ HASHTAG_SCORE_SQL = _with(*_MERGE, BAGS_CTE, POPULAR_CTE, HSCORE_CTE) + "SELECT
 PAIR_FEATURES_CTE = (
     """features AS (
   SELECT p.uid, p.cid,
-    ln(1 + 2 * coalesce(p.rp_count, 0) + coalesce(p.rt_count, 0)) AS intscore,
+    round(ln(1 + 2 * coalesce(p.rp_count, 0) + coalesce(p.rt_count, 0)), 10) AS intscore,
     bu.hash AS uid_hash, bc.hash AS cid_hash, p.rp_tw, p.rt_tw,
     CASE WHEN ("""
     + _PICK_BY_ID

@@ -154,7 +154,7 @@ terms AS (
 ),
 per_tweet AS (SELECT id, term, count(*) AS n FROM terms GROUP BY id, term)
 SELECT term, CAST(sum(n) AS BIGINT) AS tf_sum, count(*) AS df,
-  sum(n) * ln((SELECT count(*) FROM chosen) / count(*)) AS score
+  round(sum(n) * ln((SELECT count(*) FROM chosen) / count(*)), 10) AS score
 FROM per_tweet GROUP BY term"""
 )
 
