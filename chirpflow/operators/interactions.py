@@ -165,3 +165,48 @@ def attach_hashtag_bags(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     u = bags.select(F.col("user_id_str").alias("uid"), F.col("hash").alias("uid_hash"))
     c = bags.select(F.col("user_id_str").alias("cid"), F.col("hash").alias("cid_hash"))
     return pairs.join(u, "uid", "left").join(c, "cid", "left")
+
+
+def user_contact_degree(tweets: DataFrame) -> DataFrame:
+    """``uid, contacts, reply_events, retweet_events`` for every user in a pair.
+
+    ``contacts`` counts the user's distinct pairs (a self-pair counts once);
+    the event totals sum the reply and retweet events of those pairs. Each
+    tweet yields its reply and retweet event in one pass over the table, pairs
+    are counted in one aggregation, and each pair is then seen from both of its
+    ends. Both aggregations combine map-side, so a heavy user reaches the final
+    shuffle as one partial row per task.
+    """
+    me = F.col("user_id_str")
+
+    def event(kind: str, rp: int, rt: int) -> Column:
+        other = F.col(KINDS[kind])
+        return F.when(
+            other.isNotNull(),
+            F.struct(
+                F.least(me, other).alias("uid"),
+                F.greatest(me, other).alias("cid"),
+                F.lit(rp).alias("rp"),
+                F.lit(rt).alias("rt"),
+            ),
+        )
+
+    both = F.array(event("reply", 1, 0), event("retweet", 0, 1))
+    events = tweets.select(F.inline(F.filter(both, lambda e: e.isNotNull())))
+    pairs = events.groupBy(*PAIR_KEY).agg(F.sum("rp").alias("rp"), F.sum("rt").alias("rt"))
+
+    def end(user: str) -> Column:
+        return F.struct(F.col(user).alias("user"), "rp", "rt")
+
+    ends = F.when(F.col("uid") == F.col("cid"), F.array(end("uid"))).otherwise(
+        F.array(end("uid"), end("cid"))
+    )
+    return (
+        pairs.select(F.inline(ends))
+        .groupBy(F.col("user").alias("uid"))
+        .agg(
+            F.count(F.lit(1)).alias("contacts"),
+            F.sum("rp").alias("reply_events"),
+            F.sum("rt").alias("retweet_events"),
+        )
+    )

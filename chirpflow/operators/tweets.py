@@ -1,4 +1,4 @@
-"""Tweet validation, deduplication, flattening and profile sightings.
+"""Tweet validation, deduplication, flattening, profile sightings and daily tag counts.
 
 Validation only checks presence: empty and blank strings pass, and a null
 ``user`` or ``entities`` struct fails because its fields are then null.
@@ -190,3 +190,24 @@ def latest_profiles(sightings: DataFrame) -> DataFrame:
 
 def select_tweet_columns(raw: DataFrame) -> DataFrame:
     return raw.select(*TWEET_COLUMNS)
+
+
+def daily_hashtag_counts(clean: DataFrame) -> DataFrame:
+    """``day, tag, tweets, users``: per UTC day and lower-cased tag of the clean tweets.
+
+    A tweet counts once per tag however often (and in whatever case) it carries
+    it; ``users`` counts distinct authors. Tweets without a parsed time fall on
+    a null day. Counting goes through ``(day, tag, user)`` first, so a popular
+    tag never gathers its users into one distinct set: both aggregations
+    combine map-side and the last shuffle moves one row per tag and task.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("created_at")) / 86400).cast("int"))
+    tags = F.array_distinct(F.transform(F.col("hashtags"), lambda t: F.lower(t)))
+    per_user = (
+        clean.select(day.alias("day"), "user_id_str", F.explode(tags).alias("tag"))
+        .groupBy("day", "tag", "user_id_str")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_user.groupBy("day", "tag").agg(
+        F.sum("n").alias("tweets"), F.count(F.lit(1)).alias("users")
+    )

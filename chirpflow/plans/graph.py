@@ -386,3 +386,16 @@ def contact_index_string(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_arrays(spark: SparkSession, folder: str) -> DataFrame:
     return export.contact_arrays(_merged(spark, folder))
+
+
+# Summaries for planning the export and following tag activity.
+
+
+def user_contact_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: distinct contacts and reply and retweet event totals, to find hubs."""
+    return interactions.user_contact_degree(clean_tweets(spark, folder))
+
+
+def daily_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and lower-cased hashtag: tweets carrying it and distinct authors."""
+    return tweets.daily_hashtag_counts(clean_tweets(spark, folder))

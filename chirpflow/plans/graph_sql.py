@@ -338,6 +338,34 @@ SELECT u AS uid, list(c ORDER BY c, rp_tw, rt_tw, count) AS cids,
 FROM directed GROUP BY u"""
 )
 
+USER_CONTACT_DEGREE_SQL = (
+    _with(*_BASE, _REPLY_EVENTS, _RETWEET_EVENTS)
+    + """, pair_counts AS (
+  SELECT uid, cid, sum(rp) AS rp, sum(rt) AS rt FROM (
+    SELECT uid, cid, 1 AS rp, 0 AS rt FROM reply_events
+    UNION ALL SELECT uid, cid, 0 AS rp, 1 AS rt FROM retweet_events
+  ) GROUP BY uid, cid
+),
+ends AS (
+  SELECT uid AS u, rp, rt FROM pair_counts
+  UNION ALL SELECT cid AS u, rp, rt FROM pair_counts WHERE cid <> uid
+)
+SELECT u AS uid, count(*) AS contacts, sum(rp) AS reply_events, sum(rt) AS retweet_events
+FROM ends GROUP BY u"""
+)
+
+DAILY_HASHTAG_COUNTS_SQL = (
+    _with(*_BASE)
+    + """, tweet_tags AS (
+  SELECT DISTINCT id, user_id_str, CAST(created_at AS DATE) AS day, """
+    + UNICODE_LOWER_SQL.format(c="t")
+    + """ AS tag
+  FROM (SELECT id, user_id_str, created_at, unnest(hashtags) AS t FROM clean)
+)
+SELECT day, tag, count(*) AS tweets, count(DISTINCT user_id_str) AS users
+FROM tweet_tags GROUP BY day, tag"""
+)
+
 GRAPH_SQL = {
     "filter_tagged_tweets": FILTER_TAGGED_TWEETS_SQL,
     "filter_text_tweets": FILTER_TEXT_TWEETS_SQL,
@@ -370,4 +398,6 @@ GRAPH_SQL = {
     "symmetrize_pairs": SYMMETRIZE_PAIRS_SQL,
     "contact_index_string": CONTACT_INDEX_STRING_SQL,
     "contact_arrays": CONTACT_ARRAYS_SQL,
+    "user_contact_degree": USER_CONTACT_DEGREE_SQL,
+    "daily_hashtag_counts": DAILY_HASHTAG_COUNTS_SQL,
 }

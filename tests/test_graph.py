@@ -231,3 +231,43 @@ def test_graph_stages_resume_after_stop(spark, scratch, popular):
     again = graph.graph_stages(spark, raw, popular, partial)
     assert again["contact_cells"].count() == resumed.count()
     assert stages.is_complete(spark, f"{partial}/users")
+
+
+def test_user_contact_degree_counts_pairs_and_events(spark):
+    rows = [
+        tweet(1, user="1", reply_to="2"),
+        tweet(2, user="2", reply_to="1"),
+        tweet(3, user="1", retweet_of=("77", "3")),
+        tweet(4, user="5", reply_to="5"),
+        tweet(5, user="1", reply_to="2", retweet_of=("78", "2")),
+        tweet(6, user="9"),
+    ]
+    out = {r.uid: (r.contacts, r.reply_events, r.retweet_events)
+           for r in interactions.user_contact_degree(clean(spark, rows)).collect()}
+    assert out == {"1": (2, 3, 2), "2": (1, 3, 1), "3": (1, 0, 1), "5": (1, 1, 0)}
+
+
+def test_daily_hashtag_counts_fold_case_and_count_each_tweet_once(spark):
+    import datetime as dt
+
+    rows = [
+        tweet(1, user="1", tags=["A", "a", "b"], created_at=T1),
+        tweet(2, user="1", tags=["a"], created_at=T2),
+        tweet(3, user="2", tags=["A"], created_at="Tue Mar 03 23:59:59 +0000 2026"),
+        tweet(4, user="3", tags=["a"], created_at="Mon Mar 2 00:00:01 +0000 2026"),
+        tweet(5, user="4", tags=["c"], created_at="Tue Mar 03 02:00:00 +0500 2026"),
+    ]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = {(r.day, r.tag): (r.tweets, r.users)
+               for r in tweets.daily_hashtag_counts(clean(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    d2, d3 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    assert got == {
+        (d2, "a"): (2, 1),
+        (d2, "b"): (1, 1),
+        (d2, "c"): (1, 1),
+        (d3, "a"): (1, 1),
+        (None, "a"): (1, 1),
+    }
