@@ -30,6 +30,8 @@ IN_PLAN_QUERIES = [
     graph.contact_index,
     graph.contact_index_string,
     graph.contact_arrays,
+    graph.user_contact_degree,
+    graph.daily_hashtag_counts,
     text.text_features,
     text.term_frequencies,
     text.impact_score,
@@ -103,3 +105,16 @@ def test_text_job_shuffles_only_to_deduplicate(spark):
 def test_raw_scan_is_declared_schema(spark):
     df = raw_tweets(spark, data_folder("sf0.001"))
     assert "retweeted_status" in df.columns and df.schema["user"].dataType.names[0] == "id"
+
+
+@pytest.mark.parametrize(
+    "query", [graph.user_contact_degree, graph.daily_hashtag_counts], ids=lambda q: q.__name__
+)
+def test_activity_summaries_combine_before_each_shuffle(spark, query):
+    physical = plan_text(query(spark, data_folder("sf0.001"))).split("== Physical Plan ==")[1]
+    physical = physical.split("\n\n")[0]
+    # One exchange deduplicates tweets by id; each of the two groupings is
+    # partially aggregated before its exchange, and nothing is joined.
+    assert len(re.findall(r"Exchange", physical)) == 3
+    assert len(re.findall(r"HashAggregate", physical)) == 4
+    assert "Join" not in physical
