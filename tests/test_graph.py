@@ -271,3 +271,42 @@ def test_daily_hashtag_counts_fold_case_and_count_each_tweet_once(spark):
         (d3, "a"): (1, 1),
         (None, "a"): (1, 1),
     }
+
+
+def test_hashtag_overlap_with_a_hot_user_matches_brute_force(spark, popular):
+    import random
+    from collections import Counter
+
+    # Made-up tweets: user "999" writes a third of them and replies to most users;
+    # "501" and "502" are only ever replied to, so they have no bag.
+    rng = random.Random(7)
+    pool = ["a", "A", "b", "c", "d", "Tag0", "tag0", "e", "x,y"]
+    hot = "999"
+    users = [str(i) for i in range(1, 41)] + ["501", "502"]
+    authors = [hot] * 100 + [rng.choice(users[:40]) for _ in range(200)]
+    rows = []
+    for i, author in enumerate(authors):
+        target = rng.choice(users + [hot]) if author != hot else rng.choice(users)
+        if rng.random() < 0.05:
+            target = author
+        tags = [rng.choice(pool) for _ in range(rng.randint(1, 4))]
+        rows.append(tweet(i + 1, user=author, reply_to=target, tags=tags))
+    c = clean(spark, rows)
+    pairs = interactions.canonical_pairs(c, "reply").select("uid", "cid").distinct()
+    got = {(r.uid, r.cid): r.m for r in scores.hashtag_overlap(pairs, c, popular).collect()}
+
+    # Raw row fields used below: 5 is the user, 6 the entities, 8 the reply target.
+    counts: dict[str, Counter] = {}
+    for r in rows:
+        bag = counts.setdefault(r[5][1], Counter())
+        bag.update(t[0].lower() for t in r[6][0] if t[0].lower() not in {"tag0", "tag20"})
+    want = {}
+    for r in rows:
+        u, v = sorted([r[5][1], r[8]])
+        if u not in counts or v not in counts:
+            want[(u, v)] = None
+        else:
+            shared = set(counts[u]) & set(counts[v])
+            want[(u, v)] = sum(counts[u][t] + counts[v][t] for t in shared)
+    assert got == want
+    assert len(got) > 100 and any(m is None for m in got.values())
