@@ -273,14 +273,19 @@ def test_daily_hashtag_counts_fold_case_and_count_each_tweet_once(spark):
     }
 
 
-def test_hashtag_overlap_with_a_hot_user_matches_brute_force(spark, popular):
+def hot_user_rows():
+    """Made-up tweets: user "999" writes a third of them and replies to most users.
+
+    "501" and "502" are only ever replied to, so they have no bag; about one
+    tweet in twenty replies to its own author; one tweet in four also retweets.
+    Raw row fields used by the checks: 0 is the id, 2 the time, 5 the user,
+    6 the entities, 8 the reply target, 9 the retweeted status.
+    """
     import random
-    from collections import Counter
 
-    # Made-up tweets: user "999" writes a third of them and replies to most users;
-    # "501" and "502" are only ever replied to, so they have no bag.
     rng = random.Random(7)
     pool = ["a", "A", "b", "c", "d", "Tag0", "tag0", "e", "x,y"]
+    times = [T1, T2, "Tue Mar 03 10:00:00 +0000 2026", "Mon Mar 2 00:00:01 +0000 2026"]
     hot = "999"
     users = [str(i) for i in range(1, 41)] + ["501", "502"]
     authors = [hot] * 100 + [rng.choice(users[:40]) for _ in range(200)]
@@ -289,13 +294,23 @@ def test_hashtag_overlap_with_a_hot_user_matches_brute_force(spark, popular):
         target = rng.choice(users + [hot]) if author != hot else rng.choice(users)
         if rng.random() < 0.05:
             target = author
+        origin = (str(9000 + i), rng.choice(users + [hot])) if rng.random() < 0.25 else None
         tags = [rng.choice(pool) for _ in range(rng.randint(1, 4))]
-        rows.append(tweet(i + 1, user=author, reply_to=target, tags=tags))
+        rows.append(
+            tweet(i + 1, user=author, reply_to=target, retweet_of=origin, tags=tags,
+                  created_at=rng.choice(times))
+        )
+    return rows
+
+
+def test_hashtag_overlap_with_a_hot_user_matches_brute_force(spark, popular):
+    from collections import Counter
+
+    rows = hot_user_rows()
     c = clean(spark, rows)
     pairs = interactions.canonical_pairs(c, "reply").select("uid", "cid").distinct()
     got = {(r.uid, r.cid): r.m for r in scores.hashtag_overlap(pairs, c, popular).collect()}
 
-    # Raw row fields used below: 5 is the user, 6 the entities, 8 the reply target.
     counts: dict[str, Counter] = {}
     for r in rows:
         bag = counts.setdefault(r[5][1], Counter())
@@ -310,3 +325,44 @@ def test_hashtag_overlap_with_a_hot_user_matches_brute_force(spark, popular):
             want[(u, v)] = sum(counts[u][t] + counts[v][t] for t in shared)
     assert got == want
     assert len(got) > 100 and any(m is None for m in got.values())
+
+
+
+def test_activity_summaries_with_a_hot_user_match_brute_force(spark):
+    import datetime as dt
+    import re
+    from collections import Counter
+
+    rows = hot_user_rows()
+    c = clean(spark, rows)
+
+    pairs: dict[tuple, Counter] = {}
+    for r in rows:
+        me = r[5][1]
+        for kind, other in (("rp", r[8]), ("rt", r[9][1][0] if r[9] else None)):
+            if other is not None:
+                pairs.setdefault(tuple(sorted([me, other])), Counter())[kind] += 1
+    degree: dict[str, list] = {}
+    for (u, v), n in pairs.items():
+        for end in {u, v}:
+            d = degree.setdefault(end, [0, 0, 0])
+            d[0] += 1
+            d[1] += n["rp"]
+            d[2] += n["rt"]
+    got = {r.uid: [r.contacts, r.reply_events, r.retweet_events]
+           for r in interactions.user_contact_degree(c).collect()}
+    assert got == degree and got["999"][0] > 30
+
+    daily: dict[tuple, list] = {}
+    for r in rows:
+        text = r[2][4:]
+        exact = re.fullmatch(r"[A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}", text)
+        day = dt.datetime.strptime(text, "%b %d %H:%M:%S %z %Y").date() if exact else None
+        for tag in {t[0].lower() for t in r[6][0]}:
+            entry = daily.setdefault((day, tag), [0, set()])
+            entry[0] += 1
+            entry[1].add(r[5][1])
+    want = {k: (n, len(authors)) for k, (n, authors) in daily.items()}
+    got_daily = {(r.day, r.tag): (r.tweets, r.users)
+                 for r in tweets.daily_hashtag_counts(c).collect()}
+    assert got_daily == want
