@@ -78,14 +78,17 @@ def pair_features(
     bags: DataFrame,
     popular: DataFrame,
 ) -> DataFrame:
-    """Scored pairs from the clean tweets, both summaries and the hashtag bags."""
+    """Scored pairs from the clean tweets, both summaries and the hashtag bags.
+
+    The hashtag score and both bags are attached to the bare pair keys, and the
+    wide rows holding the history strings meet them in one final join on the
+    pair, so those rows are shuffled once rather than once per attached column.
+    """
     merged = interactions.merge_interactions(replies, retweets, with_lists=True)
     scored = scores.latest_contact(scores.interaction_score(merged), by="id")
-    with_bags = interactions.attach_hashtag_bags(scored, bags)
     hs = scores.hashtag_score(merged.select(*PAIR_KEY), clean, popular)
-    return with_bags.join(hs.select(*PAIR_KEY, "hscore"), PAIR_KEY, "left").select(
-        *PAIR_FEATURE_COLUMNS
-    )
+    tagged = interactions.attach_hashtag_bags(hs.select(*PAIR_KEY, "hscore"), bags)
+    return scored.join(tagged, PAIR_KEY, "left").select(*PAIR_FEATURE_COLUMNS)
 
 
 def contact_cells(features: DataFrame) -> DataFrame:
