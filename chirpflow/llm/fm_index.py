@@ -5,8 +5,12 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in sorted order. Symbol 0 separates runs: each 0 differs from every other."""
+def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Start positions of all suffixes in sorted order, by prefix doubling.
+
+    Symbol 0 separates runs and each 0 differs from every other. With ``depth``,
+    only that many symbols of each suffix need to be in order.
+    """
     n = len(symbols)
     rank = np.where(symbols == 0, np.arange(n), symbols.astype(np.int64) + n)
     step = 0
@@ -19,7 +23,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         risen = np.concatenate([[0], np.cumsum(np.diff(rank[order]) != 0)])
         rank = np.empty(n, dtype=np.int64)
         rank[order] = risen
-        if risen[-1] == n - 1:
+        if risen[-1] == n - 1 or (depth and step * 2 >= depth):
             return order
         step = step * 2 or 1
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from chirpflow.llm.components import connected_components, saved
+from chirpflow.llm.sieve import may_hold
 from chirpflow.llm.tiles import tiled
 
 WORDS = 5
@@ -158,7 +159,8 @@ def near_duplicate_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     met = buckets.select("rep").distinct()
     signs = classes.join(met, "rep")
-    texts = saved(spark, docs.withColumnRenamed("doc_id", "rep").join(signs, "rep").dropDuplicates(["rep"]).select("rep", "signature", "text"))
+    near = docs.where(may_hold(met, F.col("doc_id"))).withColumnRenamed("doc_id", "rep")
+    texts = saved(spark, near.join(signs, "rep").dropDuplicates(["rep"]).select("rep", "signature", "text"))
     hubs = texts.select(*(F.col(c).alias(f"hub_{c}") for c in texts.columns))
     pairs = buckets.where("rep <> hub").select("rep", "hub").distinct()
     close = (
