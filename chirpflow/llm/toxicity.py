@@ -88,11 +88,11 @@ def fit_weights(
     return ToxicityModel(out, float(intercept))
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 1500) -> ToxicityModel:
-    """Learn from (doc_id, text, toxic) rows; at most ``per_label`` documents of either label are used."""
-    chosen = stratified_sample(labelled, "doc_id", "toxic", per_label)
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> ToxicityModel:
+    """Learn from (doc_id, text) and (doc_id, toxic); at most ``per_label`` documents of either label are used."""
+    chosen = stratified_sample(labels, "doc_id", "toxic", per_label)
     texts = (
-        labelled.select("doc_id", "text")
+        docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("text", F.col("toxic").cast("int").alias("label"))
     )
@@ -115,7 +115,7 @@ def toxicity_scores(spark: SparkSession, folder: str, threshold: float = 0.3) ->
     """Score every document, having learnt from the labelled ones that are not held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    model = fit_toxicity(docs, labels.where(~held_out(F.col("doc_id"))))
     return score_toxicity(docs, model).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
