@@ -5,27 +5,38 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
-    """Start positions of all suffixes in sorted order, by prefix doubling.
-
-    Symbol 0 separates runs and each 0 differs from every other. With ``depth``,
-    only that many symbols of each suffix need to be in order.
-    """
+def suffix_array(symbols: np.ndarray) -> np.ndarray:
+    """Start positions of all suffixes in sorted order. Symbol 0 separates runs: each 0 differs from every other."""
     n = len(symbols)
-    rank = np.where(symbols == 0, np.arange(n), symbols.astype(np.int64) + n)
-    step = 0
+    return _doubled(np.where(symbols == 0, np.arange(n), symbols.astype(np.int64) + n), 1, n)
+
+
+def prefix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """Start positions of all suffixes, sorted by their first ``depth`` symbols or more."""
+    values, codes = np.unique(symbols, return_inverse=True)
+    step, rank = 1, codes + 1
+    bits = len(values).bit_length()
+    while bits * 2 < 63:  # several symbols fit into one number
+        after = np.zeros_like(rank)
+        after[:-step] = rank[step:]
+        rank, bits, step = rank << bits | after, bits * 2, step * 2
+    return _doubled(rank, step, depth)
+
+
+def _doubled(rank: np.ndarray, step: int, depth: int) -> np.ndarray:
+    """Prefix doubling: ranks of ``step`` symbols, taken in pairs, rank twice as many, until unique or deep enough."""
+    n = len(rank)
     while True:
-        if step:
-            after = np.zeros(n, dtype=np.int64)
-            after[:-step] = rank[step:] + 1
-            rank = rank * (n + 1) + after
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         risen = np.concatenate([[0], np.cumsum(np.diff(rank[order]) != 0)])
+        if risen[-1] == n - 1 or step >= depth:
+            return order
         rank = np.empty(n, dtype=np.int64)
         rank[order] = risen
-        if risen[-1] == n - 1 or (depth and step * 2 >= depth):
-            return order
-        step = step * 2 or 1
+        after = np.zeros(n, dtype=np.int64)
+        after[:-step] = rank[step:] + 1
+        rank = rank * (n + 1) + after
+        step *= 2
 
 
 class FMIndex:

@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from chirpflow.llm.fm_index import suffix_array
+from chirpflow.llm.fm_index import prefix_order
 
 SPACE = "▁"
 UNITS = re.compile(r" *[^ \n]+| +|\n")
 NEVER = np.int64(1) << 40
 #: Characters of text handled at a time, and words whose pieces a worker remembers.
-BLOCK = 6_000_000
-REMEMBERED = 700_000
+BLOCK = 4_000_000
+REMEMBERED = 500_000
+#: New words that are indexed together.
+INDEXED = 100_000
 
 
 class PieceModel:
@@ -71,7 +73,7 @@ class PieceModel:
         self.pair_ranks = np.array([pairs[k] for k in self.pair_keys])
         self.memo = np.full(1 << 21, -1, dtype=np.int64)
         width = max(map(len, self.ids))
-        self.patterns = np.zeros((len(self.usable), width), dtype=np.int64)
+        self.patterns = np.zeros((len(self.usable), width), dtype=np.int32)
         for row, i in zip(self.patterns, self.usable):
             row[: len(self.pieces[i])] = [ord(c) for c in self.pieces[i]]
         self.known_words: dict[str, int] = {}
@@ -141,34 +143,41 @@ class PieceModel:
     def _occurrences(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(start, piece) of every occurrence of every piece, by binary search in the suffix array."""
         width = self.patterns.shape[1]
-        order = suffix_array(text, depth=width)
-        padded = np.concatenate([text, np.zeros(width, dtype=text.dtype)])
-        bounds = []
-        for upper in (False, True):
-            low, high = np.zeros(len(self.usable), dtype=np.int64), np.full(len(self.usable), len(text))
+        order = prefix_order(text, width)
+        padded = np.concatenate([text, np.zeros(width, dtype=np.int32)])
+        present = np.isin(self.patterns, np.append(np.unique(text), 0)).all(axis=1)
+        patterns, pieces = self.patterns[present], self.usable[present]
+
+        def bound(patterns: np.ndarray, upper: bool) -> np.ndarray:
+            low, high = np.zeros(len(patterns), dtype=np.int64), np.full(len(patterns), len(text))
             for _ in range(len(text).bit_length()):
                 middle = np.minimum((low + high) // 2, len(text) - 1)
-                window = np.where(self.patterns > 0, padded[order[middle][:, None] + np.arange(width)], 0)
-                differs = window != self.patterns
+                window = np.where(patterns > 0, padded[order[middle][:, None] + np.arange(width)], 0)
+                differs = window != patterns
                 place = differs.argmax(axis=1)[:, None]
-                below = np.take_along_axis(window < self.patterns, place, 1)[:, 0]
+                below = np.take_along_axis(window < patterns, place, 1)[:, 0]
                 right = np.where(differs.any(axis=1), below, upper) & (low < high)
                 low, high = np.where(right, middle + 1, low), np.where(right | (low >= high), high, middle)
-            bounds.append(low)
-        count = bounds[1] - bounds[0]
-        rows = np.arange(count.sum()) + np.repeat(bounds[0] - np.cumsum(count) + count, count)
-        return order[rows], np.repeat(self.usable, count)
+            return low
+
+        first = bound(patterns, False)
+        window = padded[order[np.minimum(first, len(text) - 1)][:, None] + np.arange(width)]
+        found = ((window == patterns) | (patterns == 0)).all(axis=1) & (first < len(text))
+        first, pieces = first[found], pieces[found]
+        count = bound(patterns[found], True) - first
+        rows = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        return order[rows], np.repeat(pieces, count)
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """How many ids each word has, and the ids of all words; no word may hold two spaces in a row."""
         joined = "\0".join(words).replace(" ", SPACE)
-        text = np.frombuffer(f"{joined}\0".encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
+        text = np.frombuffer(f"{joined}\0".encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int32)
         lengths = np.array([len(w) for w in words])
         ends = np.cumsum(lengths + 1) - 1
         # A NUL inside a word must not look like the end of one.
         inner = np.ones(len(text), dtype=bool)
         inner[ends] = False
-        text = np.where(inner & (text == 0), 0x110000, text)
+        text[inner & (text == 0)] = 0x110000
         start, piece = self._occurrences(text)
         alone = inner.copy()
         alone[start[self.length[piece] == 1]] = False
@@ -224,8 +233,9 @@ class PieceModel:
         fresh = sorted(units - self.known_words.keys())
         if not fresh:
             return
-        words = [u if u[:2] != "  " and u != " " else " " + u.lstrip(" ") for u in fresh]
-        counts, ids = self.encode_words(words)
+        words = [u if u[:2] != "  " else " " + u.lstrip(" ") for u in fresh]
+        found = [self.encode_words(words[at : at + INDEXED]) for at in range(0, len(words), INDEXED)]
+        counts, ids = (np.concatenate(x) for x in zip(*found))
         if any(u[:2] == "  " for u in fresh):
             parts = np.split(ids, np.cumsum(counts)[:-1])
             for k, unit in enumerate(fresh):
@@ -260,7 +270,7 @@ class PieceModel:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a list of ids, without the space that encoding puts in front."""
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        text = b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if text[:1] == " " else text
 
 
