@@ -71,7 +71,8 @@ def labelled_tokens(docs: DataFrame, documents: int = 1000) -> DataFrame:
     joined by underscores as in code. Random strings are digests of the same
     documents' ids in the encodings that keys use: hex, base64, capitals with digits.
     """
-    chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     words = F.regexp_replace(F.regexp_replace("text", CANDIDATE, " "), r"[^A-Za-z]+", "_")
     digest = F.sha2(F.col("doc_id").cast("string"), 512)
     encoded = F.base64(F.unhex(digest))
