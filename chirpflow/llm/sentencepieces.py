@@ -12,13 +12,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from chirpflow.llm.fm_index import prefix_order
@@ -285,13 +289,39 @@ def read_model(path: str | None = None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
 
 
-def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
-    """Add ``tokens``, the piece ids of each text. Null and empty texts have none; all rows stay."""
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where about ``BLOCK`` bytes of text have gathered, so memory does not grow with the texts."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // BLOCK
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+    for start, end in zip(edges, edges[1:]):
+        yield batch.slice(start, end - start)
 
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(load_pieces(model).encode(texts.tolist()), dtype=object)
 
-    return docs.withColumn("tokens", F.pandas_udf(encode, "array<int>")("text"))
+def encode_pieces(docs: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
+    """Add ``tokens``, the piece ids of each text; with ``verify`` also ``round_trip``, whether they decode to it.
+
+    Null and empty texts have no tokens. All rows and other columns stay. Only
+    texts with the character U+2581, which decodes to a space, fail the round trip.
+    """
+    docs = docs.drop("tokens", *["round_trip"] * verify)
+    fields = [StructField("tokens", ArrayType(IntegerType()))] + [StructField("round_trip", BooleanType())] * verify
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = load_pieces(model)
+        for batch in (part for whole in batches for part in _slices(whole)):
+            texts = batch.column("text").to_pylist()
+            ids = pieces.encode(texts)
+            offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            values = np.concatenate([np.zeros(0, dtype=np.int32), *ids])
+            added = [pa.ListArray.from_arrays(offsets, pa.array(values))]
+            if verify:
+                added.append(pa.array([pieces.decode(i) == (t or "") for i, t in zip(ids, texts)], pa.bool_()))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *added], names=[*batch.schema.names, *(f.name for f in fields)]
+            )
+
+    return docs.mapInArrow(encode, StructType([*docs.schema.fields, *fields]))
 
 
 def decode_pieces(rows: DataFrame, model: bytes, column: str = "decoded") -> DataFrame:
@@ -299,7 +329,7 @@ def decode_pieces(rows: DataFrame, model: bytes, column: str = "decoded") -> Dat
 
     def decode(tokens: pd.Series) -> pd.Series:
         pieces = load_pieces(model)
-        return pd.Series([None if t is None else pieces.decode(t) for t in tokens], dtype=object)
+        return pd.Series([None if t is None else pieces.decode(np.asarray(t)) for t in tokens], dtype=object)
 
     return rows.withColumn(column, F.pandas_udf(decode, "string")("tokens"))
 
@@ -307,10 +337,6 @@ def decode_pieces(rows: DataFrame, model: bytes, column: str = "decoded") -> Dat
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    model = read_model()
-    return decode_pieces(encode_pieces(docs, model), model).select(
-        "doc_id",
-        F.size("tokens").cast("long").alias("n_tokens"),
-        "tokens",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    return encode_pieces(docs, read_model(), verify=True).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", "round_trip"
     )
