@@ -24,6 +24,8 @@ LOWERED = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+#: Documents that share one index.
+SHARD = 2000
 #: Benchmark texts are searched for in parts of at most about this size, each held in memory by every task.
 PART_BYTES = 16_000_000
 HITS = "n_words long, hits array<struct<first:int,last:int>>, items array<string>"
@@ -87,7 +89,7 @@ def _spans(hit: np.ndarray) -> list[dict[str, int]]:
 
 def _searcher(windows: Windows) -> Callable[[pd.Series], pd.DataFrame]:
     def search(texts: pd.Series) -> pd.DataFrame:
-        found = windows.search(texts.tolist())
+        found = [f for at in range(0, len(texts), SHARD) for f in windows.search(texts[at : at + SHARD].tolist())]
         return pd.DataFrame(
             {
                 "n_words": [n for n, _, _ in found],

@@ -31,10 +31,10 @@ SPACE = "▁"
 UNITS = re.compile(r" *[^ \n]+| +|\n")
 NEVER = np.int64(1) << 40
 #: Characters of text handled at a time, and words whose pieces a worker remembers.
-BLOCK = 4_000_000
-REMEMBERED = 500_000
+BLOCK = 2_500_000
+REMEMBERED = 300_000
 #: New words that are indexed together.
-INDEXED = 100_000
+INDEXED = 60_000
 
 
 class PieceModel:
