@@ -7,9 +7,8 @@ code generation and need no Python worker.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word: a maximal run of ASCII letters, digits, apostrophes and hyphens that
-# holds at least one ASCII letter.
-WORD_PATTERN = r"[A-Za-z0-9'-]*[A-Za-z][A-Za-z0-9'-]*"
+# A word is a maximal run of these characters that holds a letter.
+WORD_RUN_PATTERN = r"[A-Za-z0-9'-]+"
 
 # Censoring candidates: maximal runs of ASCII letters and digits.
 ALNUM_RUN_PATTERN = r"[A-Za-z0-9]+"
@@ -38,7 +37,8 @@ def strip_urls(text: Column, mode: str = "narrow") -> Column:
 
 def words(text: Column) -> Column:
     """Array of the words of a text, in order, case kept; null for null text."""
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    runs = F.regexp_extract_all(text, F.lit(WORD_RUN_PATTERN), 0)
+    return F.filter(runs, lambda run: run.rlike("[A-Za-z]"))
 
 
 def alnum_runs(text: Column) -> Column:

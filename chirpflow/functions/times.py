@@ -16,7 +16,7 @@ TWEET_TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 def parse_tweet_time(col: Column) -> Column:
     """Timestamp of a tweet time string, null when it does not parse."""
     rest = col.substr(F.lit(5), F.greatest(F.length(col) - 4, F.lit(0)))
-    return F.try_to_timestamp(rest, F.lit(TWEET_TIME_PATTERN))
+    return F.when(rest.rlike("^[A-Z][a-z]{2} "), F.try_to_timestamp(rest, F.lit(TWEET_TIME_PATTERN)))
 
 
 def epoch_seconds(ts: Column) -> Column:

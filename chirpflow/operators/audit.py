@@ -38,6 +38,10 @@ def sample_records(
     return df.orderBy(*order).limit(n)
 
 
+# A decimal number, with or without a fraction and an exponent.
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def claim_id(col: F.Column) -> F.Column:
     """A claimed tweet id without surrounding white space, as a 64-bit integer or null."""
     bare = F.regexp_replace(col, _BLANK_EDGES, "")
@@ -46,8 +50,8 @@ def claim_id(col: F.Column) -> F.Column:
 
 def claim_score(col: F.Column) -> F.Column:
     """A claimed score as a double; null if null, empty or not a finite number."""
-    value = col.try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != float("inf")), value)
+    value = F.when(col.rlike(_DECIMAL), col.try_cast("double"))
+    return F.when(F.abs(value) != float("inf"), value)
 
 
 def reconcile_scores(

@@ -42,6 +42,14 @@ def canonical_pairs(tweets: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def interacting_pairs(tweets: DataFrame, kind: str) -> DataFrame:
+    """Only ``uid, cid`` of each event of one kind, for counting."""
+    me, other = F.col("user_id_str"), F.col(KINDS[kind])
+    return tweets.filter(other.isNotNull()).select(
+        F.least(me, other).alias("uid"), F.greatest(me, other).alias("cid")
+    )
+
+
 def _latest() -> Column:
     """Greatest is latest: ``ts_tw`` (null last), then ``casted_id`` (null last), then ``tweet_id``."""
     return F.max(F.struct("ts_tw", "casted_id", "tweet_id", "tweet"))

@@ -1,9 +1,8 @@
 """Text features of tweets: tokens, stop words, term counts, impact and censoring.
 
 Word lists are tables, so membership is a join: a text's words are exploded,
-matched against the list and aggregated back to one row per input row. Lists
-loaded with ``chirpflow.sources.lexicons`` carry a size-checked broadcast
-hint; for any other list Spark chooses the join from its size statistics.
+matched against the list and aggregated back to one row per input row. Spark
+chooses the join from the list's size.
 The aggregation groups by the row's key together with the columns it
 carries, so it needs no join back to the input. When the input is
 already partitioned by its key (as after deduplication by tweet id), Spark

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.functions.times import epoch_seconds, parse_tweet_time
-from chirpflow.schemas import TWEET_COLUMNS
 
 # Languages kept for the graph jobs, matched case-sensitively ("in" is a
 # literal language code).
@@ -65,14 +64,14 @@ def dedup_tweets(raw: DataFrame, key: str = "id") -> DataFrame:
     ).select(*raw.columns)
 
 
-def _hashtag_texts() -> F.Column:
+def hashtag_texts() -> F.Column:
     texts = F.transform(F.col("entities.hashtags"), lambda h: h["text"])
     return F.filter(texts, lambda t: t.isNotNull())
 
 
 def flatten_tweets(raw: DataFrame) -> DataFrame:
     """Author, reply target, retweet origin and hashtag texts lifted out; nothing parsed."""
-    tags = _hashtag_texts()
+    tags = hashtag_texts()
     return raw.select(
         "id",
         "id_str",
@@ -104,7 +103,7 @@ def clean_tweet_table(valid: DataFrame) -> DataFrame:
         F.col("user.id").alias("user_id"),
         F.col("user.id_str").alias("user_id_str"),
         F.col("text").alias("content"),
-        _hashtag_texts().alias("hashtags"),
+        hashtag_texts().alias("hashtags"),
         F.col("in_reply_to_user_id").alias("replier_user_id"),
         F.col("in_reply_to_user_id_str").alias("replier_id_str"),
         "retweeted_status",
@@ -114,18 +113,6 @@ def clean_tweet_table(valid: DataFrame) -> DataFrame:
     )
 
 
-def engagement(valid: DataFrame) -> DataFrame:
-    """Id, text, time as given, and the favorite, follower and retweet counters."""
-    return valid.select(
-        F.col("favorite_count").alias("fav_cnt"),
-        "id",
-        F.col("created_at").alias("ts"),
-        F.col("user.followers_count").alias("fl_cnt"),
-        F.col("retweet_count").alias("rt_cnt"),
-        F.col("text").alias("tweet"),
-    )
-
-
 def author_sightings(valid: DataFrame) -> DataFrame:
     """One profile sighting per tweet, for its author."""
     return valid.select(
@@ -188,10 +175,6 @@ def latest_profiles(sightings: DataFrame) -> DataFrame:
     )
 
 
-def select_tweet_columns(raw: DataFrame) -> DataFrame:
-    return raw.select(*TWEET_COLUMNS)
-
-
 def daily_hashtag_counts(clean: DataFrame) -> DataFrame:
     """``day, tag, tweets, users``: per UTC day and lower-cased tag of the clean tweets.
 

@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chirpflow.functions.times import parse_tweet_time
 from chirpflow.operators import export, interactions, scores, tweets
 from chirpflow.sources import cells as cellsrc
 from chirpflow.sources import lexicons, stages
-from chirpflow.sources.tweets import raw_tweets
+from chirpflow.sources.tweets import malformed_tweet_lines, parse_tweet_lines, raw_tweets, tweet_lines
 
 PAIR_KEY = ["uid", "cid"]
 
@@ -38,16 +39,20 @@ PAIR_FEATURE_COLUMNS = [
     "hscore",
 ]
 
-GRAPH_STAGES = (
-    "valid_tweets",
-    "tweets",
-    "users",
-    "reply_summary",
-    "retweet_summary",
-    "hashtag_bags",
-    "pair_features",
-    "contact_cells",
-)
+# Each stored stage and the stages that it reads.
+STAGE_INPUTS = {
+    "valid_tweets": (),
+    "tweets": ("valid_tweets",),
+    "users": ("valid_tweets",),
+    "reply_summary": ("tweets",),
+    "retweet_summary": ("tweets",),
+    "hashtag_bags": ("tweets",),
+    "pair_features": ("tweets", "reply_summary", "retweet_summary", "hashtag_bags"),
+    "contact_cells": ("pair_features",),
+}
+
+def _needed(stage: str) -> set[str]:
+    return {stage}.union(*(_needed(s) for s in STAGE_INPUTS[stage]))
 
 
 # ----------------------------------------------------------------------------
@@ -111,9 +116,9 @@ def graph_stages(
     raw: DataFrame,
     popular: DataFrame,
     out_dir: str,
-    until: str = "contact_cells",
+    until: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Run the graph stages up to and including ``until`` under ``out_dir``.
+    """Run the stage ``until`` and those it needs under ``out_dir``; by default, all stages.
 
     Returns the stored tables by stage name. Each stage reads the stored tables
     of earlier stages, so lineage is cut at every stage boundary. The raw
@@ -121,10 +126,10 @@ def graph_stages(
     tweet and users tables are both derived from that stage, so the raw table
     is shuffled by id only once.
     """
-    if until not in GRAPH_STAGES:
+    if until is not None and until not in STAGE_INPUTS:
         raise ValueError(f"unknown stage {until!r}")
-    wanted = GRAPH_STAGES[: GRAPH_STAGES.index(until) + 1]
-    path = {name: f"{out_dir.rstrip('/')}/{name}" for name in GRAPH_STAGES}
+    wanted = _needed(until) if until else set(STAGE_INPUTS)
+    path = {name: f"{out_dir.rstrip('/')}/{name}" for name in STAGE_INPUTS}
     done: dict[str, DataFrame] = {}
 
     def stage(name, build, writer=None):
@@ -171,10 +176,33 @@ def _run(spark: SparkSession, folder: str, job: str, until: str) -> dict[str, Da
     return graph_stages(spark, raw, popular, stages.new_run_dir(spark, job), until)
 
 
-def run_graph_etl(spark: SparkSession, folder: str) -> DataFrame:
-    """Every graph stage in a fresh run folder; the stored contact cells."""
+def run_graph_etl(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Every graph stage; the stored contact cells.
+
+    With ``run_dir``, a run that was stopped goes on from its last finished
+    stage when called again with the same folder and input.
+    """
     raw, popular = _inputs(spark, folder)
-    return run_graph_job(spark, raw, popular, stages.new_run_dir(spark, "graph-etl"))
+    return run_graph_job(spark, raw, popular, run_dir or stages.new_run_dir(spark, "graph-etl"))
+
+
+def run_dump_etl(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """From raw dump lines to the scored pairs, with every table on the way stored.
+
+    Lines that are not tweet objects go to the ``quarantine`` table. Of the
+    captures of a tweet the first by file and line counts. ``run_dir`` resumes as in
+    ``run_graph_etl``.
+    """
+    run_dir = run_dir or stages.new_run_dir(spark, "dump-etl")
+    lines = tweet_lines(spark, folder)
+    stages.materialize(spark, f"{run_dir}/quarantine", lambda: malformed_tweet_lines(lines))
+    captures = parse_tweet_lines(lines)
+    # The surviving row is the smallest, and file and line are its first columns.
+    stages.materialize(
+        spark, f"{run_dir}/valid_tweets", lambda: valid_tagged_tweets(captures).drop("source_file", "line_no")
+    )
+    popular = lexicons.popular_tags(spark, folder)
+    return graph_stages(spark, captures, popular, run_dir)["pair_features"]
 
 
 def build_tweets(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,6 +251,28 @@ def clean_tweets(spark: SparkSession, folder: str) -> DataFrame:
     return build_tweets_table(raw_tweets(spark, folder))
 
 
+def event_tweets(spark: SparkSession, folder: str, texts: bool = True) -> DataFrame:
+    """The columns of the clean tweets that interactions need; without ``texts``, only who met whom.
+
+    They are chosen before the tweets are deduplicated, so that nothing else is
+    read or shuffled. The columns keep the order of the raw table, so the same
+    capture of a tweet survives as in the full table.
+    """
+    wanted = [
+        "id",
+        "id_str",
+        "created_at",
+        "lang",
+        *[F.col("text").alias("content")] * texts,
+        F.col("user.id_str").alias("user_id_str"),
+        *[tweets.hashtag_texts().alias("hashtags")] * texts,
+        F.col("in_reply_to_user_id_str").alias("replier_id_str"),
+        F.col("retweeted_status.user.id_str").alias("org_auth_str"),
+    ]
+    narrow = tweets.filter_tagged_tweets(raw_tweets(spark, folder)).select(*wanted)
+    return tweets.dedup_tweets(narrow).withColumn("created_at", parse_tweet_time(F.col("created_at")))
+
+
 def filter_tagged_tweets(spark: SparkSession, folder: str) -> DataFrame:
     return tweets.filter_tagged_tweets(raw_tweets(spark, folder))
 
@@ -256,23 +306,23 @@ def user_sightings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def canonical_reply_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return interactions.canonical_pairs(clean_tweets(spark, folder), "reply")
+    return interactions.canonical_pairs(event_tweets(spark, folder), "reply")
 
 
 def canonical_retweet_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return interactions.canonical_pairs(clean_tweets(spark, folder), "retweet")
+    return interactions.canonical_pairs(event_tweets(spark, folder), "retweet")
 
 
 def reply_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return interactions.pair_counts(canonical_reply_pairs(spark, folder))
+    return interactions.pair_counts(interactions.interacting_pairs(event_tweets(spark, folder, texts=False), "reply"))
 
 
 def retweet_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return interactions.pair_counts(canonical_retweet_pairs(spark, folder))
+    return interactions.pair_counts(interactions.interacting_pairs(event_tweets(spark, folder, texts=False), "retweet"))
 
 
 def _by_kind(spark: SparkSession, folder: str, op) -> DataFrame:
-    clean = clean_tweets(spark, folder)
+    clean = event_tweets(spark, folder)
     parts = [
         op(interactions.canonical_pairs(clean, kind)).select(F.lit(kind).alias("kind"), "*")
         for kind in ("reply", "retweet")
@@ -292,8 +342,16 @@ def latest_pair_tweet(spark: SparkSession, folder: str) -> DataFrame:
     return _by_kind(spark, folder, interactions.latest_pair_tweet)
 
 
+def _counted(spark: SparkSession, folder: str) -> DataFrame:
+    """``uid, cid, rp_count, rt_count`` of every pair; a kind without events is null."""
+    replies = reply_pair_counts(spark, folder).withColumnRenamed("count", "rp_count")
+    return replies.join(
+        retweet_pair_counts(spark, folder).withColumnRenamed("count", "rt_count"), PAIR_KEY, "full"
+    )
+
+
 def _merged(spark: SparkSession, folder: str, with_lists: bool = False) -> DataFrame:
-    clean = clean_tweets(spark, folder)
+    clean = event_tweets(spark, folder)
     return interactions.merge_interactions(
         summary_table(clean, "reply"), summary_table(clean, "retweet"), with_lists
     )
@@ -306,14 +364,14 @@ def merge_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interaction_score(spark: SparkSession, folder: str) -> DataFrame:
-    return scores.interaction_score(_merged(spark, folder)).select(
+    return scores.interaction_score(_counted(spark, folder)).select(
         "uid", "cid", "rp_count", "rt_count", "intscore"
     )
 
 
 def top_interacting_pairs(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The ``n`` pairs with the highest interaction score, ranked from 1."""
-    scored = scores.interaction_score(_merged(spark, folder))
+    scored = scores.interaction_score(_counted(spark, folder))
     weight = 2 * F.col("rp_count") + F.col("rt_count")
     order = [weight.desc(), F.col("uid").asc(), F.col("cid").asc()]
     top = scored.orderBy(*order).limit(n)
@@ -341,7 +399,7 @@ def latest_contact_by_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_hashtag_bags(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_tweets(spark, folder)
-    pairs = scores.interaction_score(_merged(spark, folder)).select("uid", "cid", "rp_count", "rt_count")
+    pairs = scores.interaction_score(_counted(spark, folder)).select("uid", "cid", "rp_count", "rt_count")
     bags = interactions.user_hashtag_bags(clean)
     return interactions.attach_hashtag_bags(pairs, bags).select(
         "uid", "cid", "rp_count", "rt_count", "uid_hash", "cid_hash"
@@ -349,9 +407,9 @@ def attach_hashtag_bags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hashtag_score(spark: SparkSession, folder: str) -> DataFrame:
-    raw, popular = _inputs(spark, folder)
-    clean = build_tweets_table(raw)
-    pairs = _merged(spark, folder).select("uid", "cid")
+    popular = lexicons.popular_tags(spark, folder)
+    clean = event_tweets(spark, folder)
+    pairs = _counted(spark, folder).select("uid", "cid")
     return scores.hashtag_score(pairs, clean, popular).select("uid", "cid", "m", "hscore")
 
 
@@ -396,7 +454,7 @@ def contact_arrays(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_contact_degree(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: distinct contacts and reply and retweet event totals, to find hubs."""
-    return interactions.user_contact_degree(clean_tweets(spark, folder))
+    return interactions.user_contact_degree(event_tweets(spark, folder, texts=False))
 
 
 def daily_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:

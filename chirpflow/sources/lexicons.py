@@ -3,9 +3,7 @@
 A list is a table of raw lines. Loading removes one trailing carriage return,
 lower-cases (and for the banned list first decodes ROT13) and keeps distinct
 entries. Nothing else is trimmed, so a line with a leading space matches no
-word. A loaded list carries a broadcast hint when its raw lines number at
-most ``MAX_BROADCAST_ROWS`` (counted once, before the distinct); a longer list
-gets no hint and is joined with a shuffle.
+word. Spark chooses how to join a list from its size in bytes.
 """
 
 from __future__ import annotations
@@ -14,19 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import drop_trailing_cr, rot13
-from chirpflow.operators.lookup import bounded_broadcast
 
 
 def load_lexicon(lines: DataFrame, column: str, name: str = "word") -> DataFrame:
     """Distinct lower-case entries of a plain word list."""
     words = lines.select(F.lower(drop_trailing_cr(F.col(column))).alias(name)).distinct()
-    return bounded_broadcast(words, bound=lines)
+    return words
 
 
 def load_encoded_lexicon(lines: DataFrame, column: str, name: str = "word") -> DataFrame:
     """Distinct lower-case entries of a ROT13-encoded word list."""
     words = lines.select(F.lower(rot13(drop_trailing_cr(F.col(column)))).alias(name)).distinct()
-    return bounded_broadcast(words, bound=lines)
+    return words
 
 
 def read_word_file(spark: SparkSession, path: str) -> DataFrame:

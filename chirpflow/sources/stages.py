@@ -39,7 +39,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, hsrc = _fs_and_path(spark, src)
     _, hdst = _fs_and_path(spark, dst)
-    if not fs.rename(hsrc, hdst):
+    # Hadoop would move the folder inside an existing one.
+    if fs.exists(hdst) or not fs.rename(hsrc, hdst):
         raise RuntimeError(f"could not move {src} to {dst}; does {dst} already exist?")
 
 

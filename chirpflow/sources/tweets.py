@@ -83,8 +83,20 @@ def _typed(v: Column, dtype: T.DataType) -> Column:
 
 
 def _with_parsed(lines: DataFrame) -> DataFrame:
-    parsed = F.try_parse_json(F.col("line"))
-    is_object = parsed.isNotNull() & F.col("line").rlike(_OBJECT_START)
+    """Add ``_doc``, the line's object, or null if the line is anything else.
+
+    The parser stops after the first value, so a line only counts if it also
+    parses inside a list and inside an object: text after the object breaks one
+    of the two. Of repeated keys the last counts, for which the session's
+    ``spark.sql.variant.allowDuplicateKeys`` is switched on.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    line = F.col("line")
+    parsed = F.try_parse_json(line)
+    alone = [F.concat(F.lit("["), line, F.lit("]")), F.concat(F.lit('{"v":'), line, F.lit("}"))]
+    is_object = line.rlike(_OBJECT_START) & parsed.isNotNull()
+    for text in alone:
+        is_object = is_object & F.try_parse_json(text).isNotNull()
     return lines.withColumn("_doc", F.when(is_object, parsed))
 
 

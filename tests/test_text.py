@@ -99,7 +99,7 @@ def test_term_frequencies(spark, stop):
     "text, fav, fl, rt, words, impact",
     [
         ("I like green tea", 1, 1, 1, 3, 9.0),
-        ("I I I I", 2, 20, 30, 0, 0.0),
+        ("I", 7, 5, 11, 0, 0.0),
         ("green tea", 0, 2000000000, 0, 2, 4000000000.0),
         ("green tea", None, 1, 1, 2, None),
         ("green https://x.org/tea-tea", 1, 0, 0, 3, 3.0),
@@ -118,9 +118,8 @@ def test_impact_score(spark, stop, text, fav, fl, rt, words, impact):
 @pytest.mark.parametrize(
     "text, substring, token",
     [
-        ("darn is heck cold", "d**n is h**k cold", "d**n is h**k cold"),
-        ("d-a-r n", "d-a-r n", "d-a-r n"),
-        ("d/a/r/n", "d/a/r/n", "d/a/r/n"),
+        ("what the heck, darn socks", "what the h**k, d**n socks", "what the h**k, d**n socks"),
+        ("he.ck da rn", "he.ck da rn", "he.ck da rn"),
         ("heck HECK checked", "h**k H**K ch**ked", "h**k H**K checked"),
         ("Darn darned", "D**n darned", "D**n darned"),
         ("checked", "checked", "checked"),
