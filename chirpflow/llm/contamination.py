@@ -8,7 +8,7 @@ for all benchmark windows at once.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -26,8 +26,8 @@ LOWERED = bytes(
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Documents that share one index.
 SHARD = 2000
-#: Benchmark texts are searched for in parts of at most about this size, each held in memory by every task.
-PART_BYTES = 16_000_000
+#: Every task holds the benchmark in memory, so larger ones are refused.
+MOST_BYTES = 64_000_000
 HITS = "n_words long, hits array<struct<first:int,last:int>>, items array<string>"
 
 
@@ -87,54 +87,38 @@ def _spans(hit: np.ndarray) -> list[dict[str, int]]:
     return [{"first": int(a), "last": int(b) - 1} for a, b in zip(edges[::2], edges[1::2])]
 
 
-def _searcher(windows: Windows) -> Callable[[pd.Series], pd.DataFrame]:
-    def search(texts: pd.Series) -> pd.DataFrame:
-        found = [f for at in range(0, len(texts), SHARD) for f in windows.search(texts[at : at + SHARD].tolist())]
-        return pd.DataFrame(
-            {
-                "n_words": [n for n, _, _ in found],
-                "hits": [_spans(hit) for _, hit, _ in found],
-                "items": [sorted(items) for _, _, items in found],
-            }
-        )
+def read_windows(benchmark: DataFrame) -> Windows:
+    """The windows of a benchmark with item_id and text.
+
+    An item of fewer than ten words is one window; items without words match
+    nothing, and items without an id hit words but are not listed. A benchmark
+    over ``MOST_BYTES`` must be searched for part by part.
+    """
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > MOST_BYTES:
+        raise ValueError(f"the benchmark has {size} bytes of text; search for at most {MOST_BYTES} at a time")
+    return Windows([tuple(r) for r in items.collect()])
+
 
-    return search
+def _search_all(windows: Windows, texts: pd.Series) -> Iterator[tuple[int, np.ndarray, set[str]]]:
+    for at in range(0, len(texts), SHARD):
+        yield from windows.search(texts[at : at + SHARD].tolist())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add ``n_words``, ``hits`` (merged word ranges, from 0, ends included) and ``items`` (sorted item ids).
 
-    ``benchmark`` has item_id and text. An item of fewer than ten words is one
-    window; items without words match nothing, and items without an id hit words
-    but are not listed. Null and empty texts have no words. All rows stay.
+    Null and empty texts have no words. All rows stay.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // PART_BYTES + 1
-    docs = docs.drop("n_words", "hits", "items")
-    columns = docs.columns
-    for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
-        windows = Windows([(r["item"], r["text"]) for r in rows])
-        docs = docs.withColumn(f"_part{part}", F.pandas_udf(_searcher(windows), HITS)("text"))
-    if parts == 1:
-        return docs.select(*columns, "_part0.*")
-    found = [F.col(f"_part{part}") for part in range(parts)]
-    merged = F.aggregate(
-        F.array_sort(F.concat(*(f["hits"] for f in found))),
-        F.array().cast("array<struct<first:int,last:int>>"),
-        _merge,
-    )
-    names = F.array_sort(F.array_distinct(F.concat(*(f["items"] for f in found))))
-    return docs.select(*columns, found[0]["n_words"].alias("n_words"), merged.alias("hits"), names.alias("items"))
+    windows = read_windows(benchmark)
 
+    def search(texts: pd.Series) -> pd.DataFrame:
+        found = [(n, _spans(hit), sorted(items)) for n, hit, items in _search_all(windows, texts)]
+        return pd.DataFrame(found, columns=["n_words", "hits", "items"])
 
-def _merge(done, span):
-    """Append a span to ordered ones, or widen the last where they overlap."""
-    last = F.try_element_at(done, F.lit(-1))
-    wide = F.struct(last["first"].alias("first"), F.greatest(last["last"], span["last"]).alias("last"))
-    rest = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
-    return F.when(last["last"] >= span["first"] - 1, F.array_append(rest, wide)).otherwise(F.array_append(done, span))
+    docs = docs.drop("n_words", "hits", "items")
+    return docs.withColumn("_found", F.pandas_udf(search, HITS)("text")).select(*docs.columns, "_found.*")
 
 
 def without_words(text: str, hits: list[dict[str, int]]) -> str:
@@ -149,13 +133,15 @@ def without_words(text: str, hits: list[dict[str, int]]) -> str:
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Cut benchmark passages out of ``text``; everything else stays, and so do all rows and columns."""
+    windows = read_windows(benchmark)
 
-    def cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
-        return pd.Series([without_words(t, h) if len(h) else t for t, h in zip(texts, hits)], dtype=object)
+    def cut(texts: pd.Series) -> pd.Series:
+        found = _search_all(windows, texts)
+        return pd.Series(
+            [without_words(t, _spans(hit)) if hit.any() else t for t, (_, hit, _) in zip(texts, found)], dtype=object
+        )
 
-    found = find_contamination(docs, benchmark)
-    clean = F.pandas_udf(cut, "string")("text", "hits")
-    return found.withColumn("text", F.when(F.size("hits") > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
+    return docs.withColumn("text", F.pandas_udf(cut, "string")("text"))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,9 +80,7 @@ class PieceModel:
         self.patterns = np.zeros((len(self.usable), width), dtype=np.int32)
         for row, i in zip(self.patterns, self.usable):
             row[: len(self.pieces[i])] = [ord(c) for c in self.pieces[i]]
-        self.known_words: dict[str, int] = {}
-        self.known_counts = np.zeros(0, dtype=np.int64)
-        self.known_ids = np.zeros(0, dtype=np.int32)
+        self.forget()
 
     def merge(self, text: str, last: bool = False) -> list[int]:
         """Merge a short text the plain way; with ``last``, stop before the merge that would leave one piece."""
@@ -229,11 +227,16 @@ class PieceModel:
         whole, rest = divmod(count, self.longest_run)
         return [self.ids[SPACE * self.longest_run]] * whole + self.merge(SPACE * rest)
 
+    def forget(self) -> None:
+        """Free the memory of learnt words."""
+        self.known_words: dict[str, int] = {}
+        self.known_counts = np.zeros(0, dtype=np.int64)
+        self.known_ids = np.zeros(0, dtype=np.int32)
+
     def _learn(self, units: set[str]) -> None:
         """Remember the ids of new words. Of several spaces, only the last can merge with what follows."""
         if len(self.known_words) > REMEMBERED:
-            self.known_words, self.known_counts = {}, np.zeros(0, dtype=np.int64)
-            self.known_ids = np.zeros(0, dtype=np.int32)
+            self.forget()
         fresh = sorted(units - self.known_words.keys())
         if not fresh:
             return
@@ -280,7 +283,7 @@ class PieceModel:
 
 @lru_cache(maxsize=2)
 def load_pieces(proto: bytes) -> PieceModel:
-    """A worker prepares each model once and keeps the words it has learnt."""
+    """A worker prepares each model once."""
     return PieceModel(proto)
 
 
@@ -320,6 +323,7 @@ def encode_pieces(docs: DataFrame, model: bytes, verify: bool = False) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *added], names=[*batch.schema.names, *(f.name for f in fields)]
             )
+        pieces.forget()  # the worker lives on and may turn to other work
 
     return docs.mapInArrow(encode, StructType([*docs.schema.fields, *fields]))
 
