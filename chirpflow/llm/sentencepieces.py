@@ -31,10 +31,10 @@ SPACE = "▁"
 UNITS = re.compile(r" *[^ \n]+| +|\n")
 NEVER = np.int64(1) << 40
 #: Characters of text handled at a time, and words whose pieces a worker remembers.
-BLOCK = 2_500_000
-REMEMBERED = 300_000
+BLOCK = 1_500_000
+REMEMBERED = 200_000
 #: New words that are indexed together.
-INDEXED = 60_000
+INDEXED = 20_000
 
 
 class PieceModel:
@@ -324,6 +324,7 @@ def encode_pieces(docs: DataFrame, model: bytes, verify: bool = False) -> DataFr
                 [*batch.columns, *added], names=[*batch.schema.names, *(f.name for f in fields)]
             )
         pieces.forget()  # the worker lives on and may turn to other work
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(encode, StructType([*docs.schema.fields, *fields]))
 
