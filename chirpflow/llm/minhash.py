@@ -65,14 +65,11 @@ def signature(items: np.ndarray) -> np.ndarray:
 
 
 def _sign(texts: pd.Series) -> pd.DataFrame:
-    sets = [shingles(t) for t in texts]
-    return pd.DataFrame(
-        {
-            "n_shingles": [len(s) for s in sets],
-            "same": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-            "signature": [signature(s).tobytes() for s in sets],
-        }
-    )
+    rows = []
+    for text in texts:
+        items = shingles(text)
+        rows.append((len(items), xxhash.xxh3_128_digest(items.tobytes()), signature(items).tobytes()))
+    return pd.DataFrame(rows, columns=["n_shingles", "same", "signature"])
 
 
 @F.pandas_udf(IntegerType())
