@@ -1,26 +1,33 @@
 """Removal of repeated passages, by distributed prefix doubling.
 
-Every position of a text gets a rank that stands for the string of ``offset``
-bytes from there. Positions whose rank no other document shares are unique and
-drop out; for the others Spark pairs the rank with that of the position
-``offset`` bytes on, which ranks strings twice as long, until the threshold is
-reached. What is left are the starts of strings that several documents share.
+A rank stands for the string of some length at a position; ranks of short
+strings, taken in pairs at growing offsets, rank strings twice as long. Spark
+sorts the ranks of all documents, unique ones drop out, and only the others go
+on to the next length, until the threshold is reached.
+
+Sorting every position would move many times the text. So each string of
+threshold length is represented by an anchor, the short string inside it with
+the smallest rank. Equal strings have equal anchors, and neighbouring strings
+mostly share theirs: such a stretch of strings is one row. Single strings are
+sorted only where stretches with the same anchor differ, which is where
+repeated passages begin and end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpflow.llm.components import saved
+from chirpflow.llm.slices import map_slices
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Positions sent to Spark at a time.
-BATCH = 1 << 20
+HALF = np.uint64(32)
+RANKED = "rank long, string long, doc long, known boolean"
 
 
 def string_ranks(data: bytes, length: int) -> np.ndarray:
@@ -41,52 +48,138 @@ def string_ranks(data: bytes, length: int) -> np.ndarray:
     return rank.view(np.int64)
 
 
-def _positions(length: int):
-    def ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text in zip(batch["doc"], batch["text"]):
-                ranks = string_ranks(bytes(text), length)
-                for at in range(0, len(ranks), BATCH):
-                    part = ranks[at : at + BATCH]
-                    yield pd.DataFrame({"doc": doc, "at": np.arange(at, at + len(part)), "rank": part})
+class Stretches:
+    """The strings of ``threshold`` bytes in a text, in stretches that share an anchor.
+
+    ``first`` and ``last`` are the starts of a stretch's outer strings,
+    ``anchor`` is the rank of its anchor and ``whole`` that of all its bytes.
+    """
+
+    def __init__(self, data: bytes, threshold: int):
+        self.strings = string_ranks(data, threshold)
+        short = -(-threshold * 2 // 5)
+        ranks = string_ranks(data, short)
+        count = len(self.strings)
+        # Rank above, position below: the least is the leftmost of the smallest ranks.
+        least = ranks.view(np.uint64) >> HALF << HALF | np.arange(len(ranks), dtype=np.uint64)
+        seen, width = 1, threshold - short + 1
+        while seen < width and count:
+            step = min(seen, width - seen)
+            least = np.minimum(least[:-step], least[step:])
+            seen += step
+        at = (least[:count] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        edges = np.flatnonzero(np.diff(at)) + 1
+        self.first = np.concatenate([[0], edges])[: count or 0].astype(np.int64)
+        self.last = np.concatenate([edges, [count]])[: len(self.first)].astype(np.int64) - 1
+        self.anchor = ranks[at[self.first]]
+        # The outer strings overlap or touch, so together they cover the stretch.
+        one, two = (self.strings[x].view(np.uint64) for x in (self.first, self.last))
+        mixed = (one + (self.last - self.first).astype(np.uint64)) * MIX
+        mixed = ((mixed ^ mixed >> HALF) + two) * MIX
+        self.whole = (mixed ^ mixed >> HALF).view(np.int64)
+
+    def starts(self, chosen: np.ndarray) -> np.ndarray:
+        """Where the strings of the chosen stretches start."""
+        change = np.zeros(len(self.strings) + 1, dtype=np.int8)
+        change[self.first[chosen]] += 1
+        change[self.last[chosen] + 1] -= 1
+        return np.flatnonzero(np.cumsum(change[:-1], dtype=np.int8))
+
+
+def _ranked(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch | None:
+    """Rows of (rank, string, doc, known) for the distinct strings of some documents.
+
+    Where several of the documents hold a string, only the smallest has to be
+    compared with others. The rest are ``known`` to repeat it and get a rank of
+    their own, so copies do not pile up under one rank.
+    """
+    if not found:
+        return None
+    doc = np.repeat(np.array([d for d, _, _ in found], dtype=np.int64), [len(r) for _, r, _ in found])
+    rank, string = (np.concatenate(x) for x in list(zip(*found))[1:])
+    order = np.lexsort((doc, string))
+    doc, rank, string = doc[order], rank[order], string[order]
+    again = np.concatenate([[False], string[1:] == string[:-1]])[: len(string)]
+    fresh = ~again | np.concatenate([[True], doc[1:] != doc[:-1]])[: len(doc)]
+    least = doc[np.maximum.accumulate(np.where(again, 0, np.arange(len(doc))))]
+    known = doc > least
+    own = (string.view(np.uint64) ^ doc.view(np.uint64) * MIX) * MIX
+    rank = np.where(known, own.view(np.int64), rank)
+    return pa.RecordBatch.from_arrays([pa.array(x[fresh]) for x in (rank, string, doc, known)], names=["rank", "string", "doc", "known"])
+
+
+def _compared(ranked: DataFrame) -> DataFrame:
+    """Add ``again``, whether a smaller doc holds the string, and ``open``, whether it must be looked into.
+
+    A string is open if no smaller doc holds it whole, but another document has
+    a different string of the same rank.
+    """
+    group = Window.partitionBy("rank").orderBy("string")
+    same = group.rangeBetween(Window.currentRow, Window.currentRow)
+    every = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    differ = lambda c: F.min(c).over(every) < F.max(c).over(every)
+    again = F.col("known") | (F.min("doc").over(same) < F.col("doc"))
+    return ranked.select("doc", "string", again.alias("again"), (~again & differ("string") & differ("doc")).alias("open"))
+
+
+def _strings(test: str) -> Column:
+    return F.collect_list(F.when(F.col(test), F.col("string"))).alias(test)
+
+
+def _rank_stretches(threshold: int) -> Callable[[pa.RecordBatch], pa.RecordBatch | None]:
+    def ranked(docs: pa.RecordBatch) -> pa.RecordBatch | None:
+        found = []
+        for doc, text in zip(docs.column("doc").to_pylist(), docs.column("text")):
+            parts = Stretches(text.as_py(), threshold)
+            found.append((doc, parts.anchor, parts.whole))
+        return _ranked(found)
 
     return ranked
 
 
-def _shared(positions: DataFrame, *rank: str) -> DataFrame:
-    """Keep the positions whose rank several documents have, with the ``first`` of these."""
-    ranks = positions.groupBy(*rank).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return positions.join(ranks.drop("last"), list(rank))
+def _rank_strings(threshold: int) -> Callable[[pa.RecordBatch], pa.RecordBatch | None]:
+    def ranked(docs: pa.RecordBatch) -> pa.RecordBatch | None:
+        found = []
+        for doc, text, stretches in zip(docs.column("doc").to_pylist(), docs.column("text"), _arrays(docs.column("open"))):
+            if len(stretches):
+                parts = Stretches(text.as_py(), threshold)
+                strings = parts.strings[parts.starts(np.isin(parts.whole, stretches))]
+                found.append((doc, strings, strings))
+        return _ranked(found)
 
+    return ranked
 
-def repeated_starts(spark: SparkSession, texts: DataFrame, threshold: int) -> DataFrame:
-    """(doc, starts): where strings of ``threshold`` bytes start that a smaller doc also holds.
 
-    ``texts`` has doc (long) and text (binary), each doc once.
-    """
-    half = -(-threshold // 2)
-    ranked = texts.mapInPandas(_positions(half), "doc long, at int, rank long")
-    left = saved(spark, _shared(ranked, "rank").drop("first"))
-    ahead = left.select("doc", (F.col("at") - (threshold - half)).alias("at"), F.col("rank").alias("next"))
-    doubled = _shared(left.join(ahead, ["doc", "at"]), "rank", "next")
-    return doubled.where("first < doc").groupBy("doc").agg(F.collect_list("at").alias("starts"))
+def _arrays(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    for item in lists:
+        yield np.zeros(0, dtype=np.int64) if item.values is None else item.values.to_numpy()
 
 
-def _cut(threshold: int):
-    def cut(texts: pd.Series, starts: pd.Series, whole: pd.Series) -> pd.DataFrame:
+def _cut(threshold: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    def cut(docs: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for text, at, copy in zip(texts, starts, whole):
-            gone = np.zeros(len(text) + 1, dtype=np.int64)
-            if copy and len(text) >= threshold:
-                at = np.arange(len(text) - threshold + 1)
-            if at is not None:
-                at = np.asarray(at, dtype=np.int64)
-                gone[at] += 1
-                gone -= np.bincount(at + threshold, minlength=len(gone))
-            covered = np.cumsum(gone)[: len(text)] > 0
-            runs = int(covered[:1].sum() + (np.diff(covered.astype(np.int8)) == 1).sum())
-            rows.append((np.frombuffer(text, dtype=np.uint8)[~covered].tobytes(), int(covered.sum()), runs))
-        return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
+        marks = zip(*(_arrays(docs.column(c)) for c in ("again", "open", "strings")))
+        for text, (again, stretches, strings) in zip(docs.column("text"), marks):
+            data = text.as_py()
+            if not len(again) and not len(strings):
+                rows.append((len(data), 0, 0, data))
+                continue
+            parts = Stretches(data, threshold)
+            at = parts.starts(np.isin(parts.whole, again))
+            if len(strings):
+                single = parts.starts(np.isin(parts.whole, stretches))
+                at = np.union1d(at, single[np.isin(parts.strings[single], strings)])
+            change = np.zeros(len(data) + 1, dtype=np.int64)
+            change[at] += 1
+            change[at + threshold] -= 1
+            gone = np.cumsum(change)[:-1] > 0
+            spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+            rows.append((len(data), int(gone.sum()), spans, np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()))
+        n_bytes, n_removed, n_spans, kept = zip(*rows)
+        counts = [pa.array(x, pa.int64()) for x in (n_bytes, n_removed, n_spans)]
+        return pa.RecordBatch.from_arrays(
+            [docs.column("doc"), *counts, pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+        )
 
     return cut
 
@@ -95,26 +188,19 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, threshold: int = 50) ->
     """Drop every byte covered by a ``threshold``-byte string that also starts in a smaller doc_id.
 
     Returns doc_id, n_bytes, n_removed, n_spans and ``kept`` (binary, as cuts may
-    fall inside a character). Texts are judged as they came in, as UTF-8; null
-    counts as empty, and texts shorter than the threshold stay whole. Of equal
-    texts only the first is searched, since all others repeat it entirely.
+    fall inside a character). ``docs`` has doc_id (a whole number) and text.
+    Texts are judged as they came in, as UTF-8; null counts as empty, and texts
+    shorter than the threshold stay whole. Rows with the same doc_id never
+    repeat each other, and a row without one stays whole. No rows give no rows.
     """
-    docs = docs.select(F.col("doc_id").alias("doc"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    keyed = docs.withColumn("same", F.sha2("text", 256))
-    firsts = saved(spark, keyed.groupBy("same").agg(F.min("doc").alias("original")))
-    searched = docs.join(firsts.select(F.col("original").alias("doc")), "doc", "left_semi")
-    starts = repeated_starts(spark, searched, threshold)
-    cut = F.pandas_udf(_cut(threshold), "kept binary, n_removed long, n_spans long")
-    return (
-        keyed.join(firsts, "same")
-        .join(starts, "doc", "left")
-        .select(
-            F.col("doc").alias("doc_id"),
-            F.octet_length("text").cast("long").alias("n_bytes"),
-            cut("text", "starts", F.col("doc") > F.col("original")).alias("cut"),
-        )
-        .select("doc_id", "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept")
-    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    ranked = map_slices(texts.where("doc is not null"), ["text"], _rank_stretches(threshold), RANKED)
+    stretches = _compared(ranked).where("again or open").groupBy("doc").agg(_strings("again"), _strings("open"))
+    marked = texts.join(saved(spark, stretches), "doc", "left")
+    single = _compared(map_slices(marked, ["text"], _rank_strings(threshold), RANKED)).where("again")
+    found = marked.join(single.groupBy("doc").agg(F.collect_list("string").alias("strings")), "doc", "left")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return map_slices(found, ["text"], _cut(threshold), schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from chirpflow.llm.components import connected_components
 from chirpflow.llm.embeddings import close_pairs, near_duplicate_vectors
 from chirpflow.llm.minhash import near_duplicate_documents
 from chirpflow.llm.repeats import remove_repeats
-from tests.llm.rows import documents
+from tests.llm.rows import documents, prose
 
 DOCS = "doc_id long, text string"
 
@@ -74,6 +74,17 @@ def test_repeated_bytes_equal_brute_force(spark):
     assert found == wanted
 
 
+def test_repeats_of_odd_rows(spark):
+    text = prose(7, 60)
+    rows = [(1, text), (1, text), (None, text), (2, "x" * 400), (3, "x" * 70), (3, text), (4, None)]
+    found = [(r["doc_id"], r["n_bytes"], r["n_removed"]) for r in remove_repeats(spark, spark.createDataFrame(rows, DOCS)).collect()]
+    size = len(text)
+    assert sorted(found, key=str) == sorted(
+        [(1, size, 0), (1, size, 0), (None, size, 0), (2, 400, 0), (3, 70, 70), (3, size, size), (4, 0, 0)], key=str
+    )
+    assert remove_repeats(spark, spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_embedding_links_equal_brute_force(spark):
     pick = np.random.default_rng(3)
     centres = pick.normal(size=(6, 16))
