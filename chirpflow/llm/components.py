@@ -7,11 +7,24 @@ from pyspark.sql import functions as F
 
 from chirpflow.sources.stages import work_root
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared checkpoint folder and go on from there, so a lost executor loses nothing."""
+    """Write ``rows`` to the shared checkpoint folder and go on from there, so a lost executor loses nothing.
+
+    Shuffle files that led to them are removed at once, as nothing reads them again.
+    """
     work_root(spark)
-    return rows.checkpoint()
+    before = spark.conf.get(REMOVE_SHUFFLES, None)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        return rows.select("*").checkpoint()  # a new query, as the setting counts when a query is made
+    finally:
+        if before is None:
+            spark.conf.unset(REMOVE_SHUFFLES)
+        else:
+            spark.conf.set(REMOVE_SHUFFLES, before)
 
 
 def _star(links: DataFrame, large: bool) -> DataFrame:
