@@ -12,13 +12,15 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType
+from pyspark.sql.types import IntegerType
 
 from chirpflow.llm.components import connected_components, saved
 from chirpflow.llm.sieve import may_hold
+from chirpflow.llm.slices import map_slices
 from chirpflow.llm.tiles import tiled
 
 WORDS = 5
@@ -64,12 +66,15 @@ def signature(items: np.ndarray) -> np.ndarray:
     return least
 
 
-def _sign(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        items = shingles(text)
-        rows.append((len(items), xxhash.xxh3_128_digest(items.tobytes()), signature(items).tobytes()))
-    return pd.DataFrame(rows, columns=["n_shingles", "same", "signature"])
+def _sign(docs: pa.RecordBatch) -> pa.RecordBatch:
+    sizes, same, signatures = [], [], []
+    for text in docs.column("text"):
+        items = shingles(text.as_py())
+        sizes.append(len(items))
+        same.append(xxhash.xxh3_128_digest(items.tobytes()))
+        signatures.append(signature(items).tobytes())
+    columns = [docs.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(signatures, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "same", "signature"])
 
 
 @F.pandas_udf(IntegerType())
@@ -87,11 +92,12 @@ def alike(one: np.ndarray, two: np.ndarray) -> bool:
     return 100 * shared >= SIMILAR * (len(one) + len(two) - shared)
 
 
-@F.pandas_udf(BooleanType())
-def similar(one: pd.Series, two: pd.Series) -> pd.Series:
-    """``alike`` for the texts of candidate pairs; the texts of hubs are cut into shingles once."""
-    known = lru_cache(maxsize=64)(shingles)
-    return pd.Series([alike(known(a), known(b)) for a, b in zip(one, two)], dtype="bool")
+def _similar(pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """The pairs whose texts are ``alike``; the texts of hubs are cut into shingles once."""
+    known = lru_cache(maxsize=16)(shingles)
+    texts = zip(pairs.column("text"), pairs.column("hub_text"))
+    linked = pa.array([alike(shingles(a.as_py()), known(b.as_py())) for a, b in texts], pa.bool_())
+    return pairs.select(["rep", "hub"]).rename_columns(["one", "two"]).filter(linked)
 
 
 def bands(signed: Column) -> Column:
@@ -145,8 +151,8 @@ def near_duplicate_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rows that repeat a doc_id share its component. No rows give no rows.
     """
     docs = docs.select("doc_id", "text")
-    sign = F.pandas_udf(_sign, "n_shingles long, same binary, signature binary")
-    signed = saved(spark, docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, same binary, signature binary"
+    signed = saved(spark, map_slices(docs, ["text"], _sign, schema))
     classes = (
         signed.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature"))
     )
@@ -160,13 +166,13 @@ def near_duplicate_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     texts = saved(spark, near.join(signs, "rep").dropDuplicates(["rep"]).select("rep", "signature", "text"))
     hubs = texts.select(*(F.col(c).alias(f"hub_{c}") for c in texts.columns))
     pairs = buckets.where("rep <> hub").select("rep", "hub").distinct()
-    close = (
+    likely = (
         pairs.join(texts, "rep")
         .join(hubs, F.col("hub") == F.col("hub_rep"))
         .where(agreement("signature", "hub_signature") >= AGREE)
-        .where(similar("text", "hub_text"))
-        .select(F.col("rep").alias("one"), F.col("hub").alias("two"))
+        .select(F.col("rep").cast("long"), F.col("hub").cast("long"), "text", "hub_text")
     )
+    close = map_slices(likely, ["text", "hub_text"], _similar, "one long, two long")
     parts = connected_components(spark, close)
 
     # A bucket may still hold links between members that its hub did not bring together.
