@@ -57,7 +57,7 @@ class Stretches:
 
     def __init__(self, data: bytes, threshold: int):
         self.strings = string_ranks(data, threshold)
-        short = -(-threshold * 2 // 5)
+        short = -(-threshold // 2)
         ranks = string_ranks(data, short)
         count = len(self.strings)
         # Rank above, position below: the least is the leftmost of the smallest ranks.
