@@ -8,15 +8,18 @@ for all benchmark windows at once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpflow.llm.components import saved
 from chirpflow.llm.fm_index import FMIndex
+from chirpflow.llm.sieve import may_hold
 
 WINDOW = 10
 #: Everything but digits, a-z and characters beyond ASCII separates words; A-Z count as a-z.
@@ -26,8 +29,10 @@ LOWERED = bytes(
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Documents that share one index.
 SHARD = 2000
-#: Every task holds the benchmark in memory, so larger ones are refused.
-MOST_BYTES = 64_000_000
+#: Benchmark texts are searched for in parts of about this size, as every task holds one part in memory.
+PART_BYTES = 16_000_000
+#: Odd, so that no symbol of a window drops out of its hash.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 HITS = "n_words long, hits array<struct<first:int,last:int>>, items array<string>"
 
 
@@ -35,22 +40,53 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(LOWERED).split()
 
 
+def _hashes(symbols: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """One number for each run of ``length`` symbols from the places ``at``; equal runs have equal ones."""
+    total = np.zeros(len(at), dtype=np.uint64)
+    for step in range(length):
+        total = total * MULTIPLIER + symbols[at + step].astype(np.uint64)
+    return total
+
+
 class Windows:
-    """The distinct windows of a set of benchmark items, by length, and the items that hold each."""
+    """The windows of a set of benchmark items, by length and in order of their hashes."""
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
         self.vocabulary: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
+        self.names = [item for item, _ in items]
+        coded = []
+        for _, text in items:
             ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)]
-            width = min(WINDOW, len(ids))
-            for at in range(len(ids) - width + 1 if ids else 0):
-                owners.setdefault(tuple(ids[at : at + width]), set()).update([] if item is None else [item])
-        self.by_length = {
-            n: ([w for w in owners if len(w) == n], [sorted(o) for w, o in owners.items() if len(w) == n])
-            for n in {len(w) for w in owners}
-        }
-        self.shortest = min(self.by_length, default=0)
+            coded.append(np.array(ids, dtype=np.int32))
+        self.symbols = np.concatenate([*coded, np.zeros(0, dtype=np.int32)])
+        self.ends = np.cumsum([len(c) for c in coded])
+        starts: dict[int, list[np.ndarray]] = {}
+        for end, ids in zip(self.ends, coded):
+            if len(ids):
+                width = min(WINDOW, len(ids))
+                starts.setdefault(width, []).append(np.arange(end - len(ids), end - width + 1))
+        self.by_length = {}
+        for length, places in starts.items():
+            at = np.concatenate(places)
+            hashes = _hashes(self.symbols, at, length)
+            order = np.argsort(hashes)
+            self.by_length[length] = hashes[order], at[order]
+
+    def _shared(self, sequence: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """Which words of the sequence stand in a window with a known hash, and where the benchmark has such windows."""
+        near, shared = np.zeros(len(sequence), dtype=bool), {}
+        breaks = np.cumsum(sequence == 0)
+        for length, (hashes, starts) in self.by_length.items():
+            last = len(sequence) - length + 1
+            at = np.flatnonzero((breaks[length - 1 :] == breaks[:last]) & (sequence[:last] != 0))
+            seen = _hashes(sequence, at, length)
+            known = hashes[np.minimum(np.searchsorted(hashes, seen), len(hashes) - 1)] == seen
+            if known.any():
+                for step in range(length):
+                    near[at[known] + step] = True
+                keys = np.unique(seen[known])
+                shared[length] = starts[_ranges(np.searchsorted(hashes, keys), np.searchsorted(hashes, keys, "right"))]
+        return near, shared
 
     def search(self, texts: list[str | None]) -> list[tuple[int, np.ndarray, set[str]]]:
         """Per text: its number of words, which of them are hit, and the items that they come from."""
@@ -59,22 +95,25 @@ class Windows:
         for words in map(words_of, texts):
             coded.append(np.fromiter(map(get, words, repeat(0)), dtype=np.int64, count=len(words)))
         found = [(len(c), np.zeros(len(c), dtype=bool), set()) for c in coded]
-        # Words in no benchmark item cannot be hit, nor can runs between them that are shorter than any window.
-        sequence = np.concatenate([x for c in coded for x in ([0], c)] + [[0]])
-        edges = np.flatnonzero(np.diff(sequence != 0)) + 1
-        starts, ends = edges[::2], edges[1::2]
-        long = ends - starts >= self.shortest
-        starts, ends = starts[long], ends[long]
-        if not self.by_length or not len(starts):
+        # Only stretches that share a hash with the benchmark are indexed, and only those windows searched for.
+        sequence = np.concatenate([x for c in coded for x in ([0], c)] + [[0] * WINDOW])
+        near, shared = self._shared(sequence)
+        if not shared:
             return found
-        places = np.concatenate([x for a, b in zip(starts, ends) for x in (np.arange(a, b), [0])])
-        index = FMIndex(sequence[places])
+        edges = np.flatnonzero(np.diff(near)) + 1
+        places = np.concatenate([x for a, b in zip(edges[::2], edges[1::2]) for x in (np.arange(a, b), [0])])
+        values, symbols = np.unique(sequence[places], return_inverse=True)
+        index = FMIndex(symbols)
         offsets = np.cumsum([0] + [len(c) + 1 for c in coded]) + 1
-        for length, (windows, owners) in self.by_length.items():
-            low, high = index.search(np.array(windows))
+        for length, starts in shared.items():
+            windows, same = np.unique(self.symbols[starts[:, None] + np.arange(length)], axis=0, return_inverse=True)
+            items = np.searchsorted(self.ends, starts, side="right")[np.argsort(same, kind="stable")]
+            owners = [
+                {self.names[i] for i in part} - {None} for part in np.split(items, np.cumsum(np.bincount(same))[:-1])
+            ]
+            low, high = index.search(np.where(np.isin(windows, values), np.searchsorted(values, windows), len(values)))
             which = np.repeat(np.arange(len(windows)), high - low)
-            rows = np.arange(len(which)) - np.repeat(np.cumsum(high - low) - high, high - low)
-            at = places[index.locate(rows)]
+            at = places[index.locate(_ranges(low, high))]
             document = np.searchsorted(offsets, at, side="right") - 1
             for doc, first, window in zip(document, at - offsets[document], which):
                 found[doc][1][first : first + length] = True
@@ -82,23 +121,27 @@ class Windows:
         return found
 
 
+def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All numbers from each ``low`` up to its ``high``, one range after the other."""
+    return np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - high, high - low)
+
+
 def _spans(hit: np.ndarray) -> list[dict[str, int]]:
     edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
     return [{"first": int(a), "last": int(b) - 1} for a, b in zip(edges[::2], edges[1::2])]
 
 
-def read_windows(benchmark: DataFrame) -> Windows:
-    """The windows of a benchmark with item_id and text.
+def read_windows(benchmark: DataFrame) -> Iterator[Windows]:
+    """The windows of a benchmark with item_id and text, in parts of about ``PART_BYTES`` of text; at least one.
 
     An item of fewer than ten words is one window; items without words match
-    nothing, and items without an id hit words but are not listed. A benchmark
-    over ``MOST_BYTES`` must be searched for part by part.
+    nothing, and items without an id hit words but are not listed.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MOST_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; search for at most {MOST_BYTES} at a time")
-    return Windows([tuple(r) for r in items.collect()])
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").distinct()
+    parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        yield Windows([tuple(r) for r in rows.toLocalIterator()])
 
 
 def _search_all(windows: Windows, texts: pd.Series) -> Iterator[tuple[int, np.ndarray, set[str]]]:
@@ -106,19 +149,60 @@ def _search_all(windows: Windows, texts: pd.Series) -> Iterator[tuple[int, np.nd
         yield from windows.search(texts[at : at + SHARD].tolist())
 
 
+def _search_columns(windows: Windows) -> Callable[[pd.Series], pd.DataFrame]:
+    def search(texts: pd.Series) -> pd.DataFrame:
+        found = [(n, _spans(hit), sorted(items)) for n, hit, items in _search_all(windows, texts)]
+        return pd.DataFrame(found, columns=["n_words", "hits", "items"])
+
+    return search
+
+
+def _joined(texts: pd.Series, hits: pd.Series, items: pd.Series) -> pd.DataFrame:
+    """The hits and items that several parts of a benchmark gave for each text, as if found at once."""
+    found = []
+    for text, spans, names in zip(texts, hits, items):
+        hit = np.zeros(len(words_of(text)), dtype=bool)
+        for span in spans if spans is not None else ():
+            hit[span["first"] : span["last"] + 1] = True
+        found.append((len(hit), _spans(hit), sorted(set(names if names is not None else ()))))
+    return pd.DataFrame(found, columns=["n_words", "hits", "items"])
+
+
+def _search_parts(docs: DataFrame, parts: Iterator[Windows]) -> DataFrame:
+    """Add ``_found`` from one pass over the documents for each part of the benchmark.
+
+    Each pass stores what it found under the digest of the text, so rows need no
+    id and only texts with hits are joined again.
+    """
+    spark, digest = docs.sparkSession, F.sha2("text", 256)
+    passes = []
+    for windows in parts:
+        found = docs.select("text").withColumn("_found", F.pandas_udf(_search_columns(windows), HITS)("text"))
+        hit = found.select(digest.alias("_digest"), "_found.hits", "_found.items").where(F.size("hits") > 0)
+        passes.append(saved(spark, hit))
+    hits = reduce(DataFrame.union, passes).groupBy("_digest")
+    hits = hits.agg(F.flatten(F.collect_set("hits")).alias("_hits"), F.flatten(F.collect_set("items")).alias("_items"))
+    hits = saved(spark, hits)
+    suspect = may_hold(hits.select("_digest"), digest)
+    none = [F.lit(None).cast(hits.schema[c].dataType).alias(c) for c in ("_hits", "_items")]
+    held = docs.where(suspect).withColumn("_digest", digest).join(hits, "_digest", "left")
+    both = docs.where(~suspect).select("*", *none).union(held.select(*docs.columns, "_hits", "_items"))
+    return both.select(*docs.columns, F.pandas_udf(_joined, HITS)("text", "_hits", "_items").alias("_found"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add ``n_words``, ``hits`` (merged word ranges, from 0, ends included) and ``items`` (sorted item ids).
 
     Null and empty texts have no words. All rows stay.
     """
-    windows = read_windows(benchmark)
-
-    def search(texts: pd.Series) -> pd.DataFrame:
-        found = [(n, _spans(hit), sorted(items)) for n, hit, items in _search_all(windows, texts)]
-        return pd.DataFrame(found, columns=["n_words", "hits", "items"])
-
     docs = docs.drop("n_words", "hits", "items")
-    return docs.withColumn("_found", F.pandas_udf(search, HITS)("text")).select(*docs.columns, "_found.*")
+    parts = read_windows(benchmark)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        found = docs.withColumn("_found", F.pandas_udf(_search_columns(first), HITS)("text"))
+    else:
+        found = _search_parts(docs, chain([first, second], parts))
+    return found.select(*docs.columns, "_found.*")
 
 
 def without_words(text: str, hits: list[dict[str, int]]) -> str:
@@ -133,15 +217,22 @@ def without_words(text: str, hits: list[dict[str, int]]) -> str:
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Cut benchmark passages out of ``text``; everything else stays, and so do all rows and columns."""
-    windows = read_windows(benchmark)
+    parts = read_windows(benchmark)
+    first, second = next(parts), next(parts, None)
 
     def cut(texts: pd.Series) -> pd.Series:
-        found = _search_all(windows, texts)
+        found = _search_all(first, texts)
         return pd.Series(
             [without_words(t, _spans(hit)) if hit.any() else t for t, (_, hit, _) in zip(texts, found)], dtype=object
         )
 
-    return docs.withColumn("text", F.pandas_udf(cut, "string")("text"))
+    def cut_found(texts: pd.Series, hits: pd.Series) -> pd.Series:
+        return pd.Series([without_words(t, h) if len(h) else t for t, h in zip(texts, hits)], dtype=object)
+
+    if second is None:
+        return docs.withColumn("text", F.pandas_udf(cut, "string")("text"))
+    found = _search_parts(docs, chain([first, second], parts))
+    return found.withColumn("text", F.pandas_udf(cut_found, "string")("text", "_found.hits")).select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

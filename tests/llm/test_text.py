@@ -55,6 +55,16 @@ def test_only_the_benchmark_passage_is_cut(spark):
     assert dict(out.collect()) == {1: "Before, ! After.", 2: "Clean text.", 3: None}
 
 
+def test_a_benchmark_of_any_size_is_searched_whole(spark, docs):
+    items = [(f"i{k}", prose(k, 30)) for k in range(30)] + [("two", "two words"), (None, prose(1, 50)), ("long", prose(1, 400))]
+    small = spark.createDataFrame(items, "item_id string, text string")
+    large = small.union(spark.range(70).select(F.concat(F.lit("p"), "id"), F.repeat(F.lit("! "), 500_000)))
+    by_id = lambda rows: sorted(map(tuple, rows.collect()))
+    found = by_id(find_contamination(docs, small))
+    assert sum(len(r[4]) > 1 for r in found) and by_id(find_contamination(docs, large)) == found
+    assert by_id(remove_contamination(docs, large)) == by_id(remove_contamination(docs, small))
+
+
 def test_secrets_are_located_and_masked(spark, docs):
     # Made-up credentials.
     key, digest, blob = "AKIA" + "Q7" * 8, "0a1b2c3d" * 5, "kX9vQ2mZr8Lp4TnB7wYc3HsJ"
