@@ -23,6 +23,36 @@ FORMATS = (
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Ordinary identifiers of all kinds: names in code, paths, slugs, dates, numbers, assignments.
+IDENTIFIERS = """
+getElementById addEventListener XMLHttpRequest NullPointerException ArrayIndexOutOfBoundsException
+AbstractBeanDefinitionReader SimpleDateFormat HttpServletResponse createReadStream parseJSONResponse
+isUserLoggedIn onCreateOptionsMenu UIViewController NSMutableAttributedString toLowerCase base64EncodedString
+utf8Decode sha256Hash Vector3D convertToInt32 IPv6Address HTML5Parser OAuth2Client MAX_BUFFER_SIZE
+DEFAULT_TIMEOUT_SECONDS HTTP_STATUS_NOT_FOUND ENABLE_EXPERIMENTAL_FEATURES LC_ALL PYTHONPATH user_id created_at
+test_read_empty_file __init__ __main__ read_csv_2 x86_64 linux-x86_64-gnu /etc/nginx/sites-available/default
+/var/log/apache2/error /home/user/projects/readme /usr/share/doc/packages /usr/bin/env/python3
+/opt/app/releases/2023/current src/main/java/com/example/service/impl node_modules/react-dom/dist/index
+lib/python3/dist-packages/requests /api/v1/users/42/orders /api/v2/items/1001
+/blog/2021/11/05/what-we-learned-this-year /news/2019/06/17/local-elections-results /wiki/History_of_Europe
+/category/health-and-fitness/page/12 /images/2020/08/header-1024x768 /products/12345/reviews
+top-10-places-to-visit-in-2022 how-to-write-a-cover-letter best-laptops-under-500-dollars
+frequently-asked-questions state-of-the-art up-to-date covers-1990-to-2005 windows-10-update-guide
+ubuntu-20-04-lts-release-notes version-1-2-3-beta-4 en-US utf-8 iso-8859-1 gpt-4 mp3-player 2024-01-31
+2023-12-25 2019-07-04 2015-10-21 2008-09-15 1999-12-31 2022-02-28T23 20210615 20180930 2020/03/11 2016/11/08
+31/12/2019 01/01/2000 15-08-1947 1914-1918 1939-1945 2001-2010 2025-06-30_18-45-00 555-0123-4567 1-800-555-0199
+978-3-16-148410-0 0000-0002-1825-0097 1000000 1234567890 0123456789 1500 250 3600 86400 id=42 page=2 lang=en
+sort=asc width=640 height=480 class=main x=1 a==b i+=1 c++ n+1 x/y and/or w/o +/- SQL_MODE SPARK_HOME JAVA_OPTS
+KAFKA_BROKER_URL README LICENSE CHANGELOG GITHUB_WORKSPACE AWS_DEFAULT_REGION convertToUtf8 readUInt16BE
+writeInt32LE toISOString stringToArray encodeURIComponent md5sum getX509Certificate iPhone12
+galaxy-s21-ultra-case playstation-5-console ps4-pro mp4-to-mp3-converter 4k-tv-55-inch AbstractFactoryProxy
+SingletonBeanProvider requestAnimationFrame setTimeoutHandler KeyboardInterruptError WindowAdapterFactoryImpl
+/forum/topic/7/15/203 /showthread/118/2290 org/junit/jupiter/api/Test com/fasterxml/jackson/core
+partitionByRange shuffleReadMetrics DataFrameWriterOptions ResponseEntityExceptionHandler customerAccountNumber
+InvoiceLineItemQuantity
+"""
+#: Drawn lines and runs of one character.
+DIVIDERS = " ".join([c * 40 for c in "=-_+/0xX"] + ["=-" * 10, "+-" * 10, "+----------+----------+"])
 NO_SPANS = "array<struct<start:int,kind_no:int,end:int>>"
 
 
@@ -67,17 +97,26 @@ def fit_markov(samples: DataFrame) -> MarkovModel:
 def labelled_tokens(docs: DataFrame, documents: int = 1000) -> DataFrame:
     """(token, is_random) samples for ``fit_markov``.
 
-    Ordinary identifiers are the words of at most ``documents`` documents,
-    joined by underscores as in code. Random strings are digests of the same
-    documents' ids in the encodings that keys use: hex, base64, capitals with digits.
+    Ordinary tokens are those of at most ``documents`` documents, without long
+    ones and assigned passwords, and the documents' words joined as in code,
+    paths and slugs. ``IDENTIFIERS`` and ``DIVIDERS`` count once per document,
+    so they weigh the same in small and large samples. Random strings are digests
+    of the same documents' ids in the encodings that keys use: hex, base64
+    without padding, capitals with digits.
     """
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     chosen = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-    words = F.regexp_replace(F.regexp_replace("text", CANDIDATE, " "), r"[^A-Za-z]+", "_")
+    plain = F.regexp_replace(F.regexp_replace("text", FORMATS[0][1], " "), CANDIDATE, " ")
+    words = F.regexp_replace(plain, r"[^A-Za-z]+", " ")
+    snake = F.translate(words, " ", "_")
+    listed = F.lit(f"{IDENTIFIERS} {IDENTIFIERS.upper()} {DIVIDERS}")
+    camel = F.replace(F.initcap(words), F.lit(" "), F.lit(""))
+    slug, path = F.translate(words, " ", "-"), F.translate(words, " ", "/")
+    ordinary = F.array(plain, snake, F.upper(snake), slug, path, camel, listed)
     digest = F.sha2(F.col("doc_id").cast("string"), 512)
-    encoded = F.base64(F.unhex(digest))
-    random = F.array(digest, encoded, F.translate(encoded, "+/", "-_"), F.upper(F.regexp_replace(encoded, "[+/=]", "")))
-    return chosen.select(words.alias("token"), F.lit(False).alias("is_random")).union(
+    encoded = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
+    random = F.array(digest, encoded, F.translate(encoded, "+/", "-_"), F.upper(F.regexp_replace(encoded, "[+/]", "")))
+    return chosen.select(F.explode(ordinary).alias("token"), F.lit(False).alias("is_random")).union(
         chosen.select(F.explode(random), F.lit(True))
     )
 

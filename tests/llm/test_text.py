@@ -86,6 +86,18 @@ def test_secrets_are_located_and_masked(spark, docs):
     assert spans[5] == ([], None) and spans[6] == ([], "")
 
 
+def test_ordinary_identifiers_are_no_secrets(spark, docs):
+    ordinary = """==================== -------------------------------- AbstractSingletonProxyFactoryBean
+        /usr/local/lib/python3/site-packages/numpy covid-19-related-symptoms-2021 /articles/2024/03/how-to-cook-rice
+        getDefaultSharedPreferences NEXT_PUBLIC_API_BASE_URL 2021-03-14-daylight-saving-time 2023-01-01/2023-12-31
+        how-i-lost-30-pounds-in-90-days node_modules/lodash/fp/placeholder MAXIMUM_RETRY_ATTEMPTS_EXCEEDED""".split()
+    # Made-up keys.
+    keys = ["kX9vQ2mZr8Lp4TnB7wYc3HsJ", "9F86D081884C7D659A2FEAA0C55AD015A3BF4F1B", "q83vEjRWeJq83vASNFZ4kKvN7w=="]
+    rows = spark.createDataFrame(list(enumerate(ordinary + keys)), DOCS)
+    found = find_secrets(rows, fit_markov(labelled_tokens(docs))).where(F.size("secrets") > 0)
+    assert {r["text"] for r in found.collect()} == set(keys)
+
+
 def test_licences_follow_ordered_rules(spark):
     mit = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
