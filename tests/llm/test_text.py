@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.llm.contamination import find_contamination, remove_contamination
 from chirpflow.llm.language import fit_language, predict_language
-from chirpflow.llm.licences import find_licences
+from chirpflow.llm.licences import HINT, SENTENCES, find_licences
 from chirpflow.llm.secrets import find_secrets, fit_markov, labelled_tokens, redact
 from chirpflow.llm.sentencepieces import decode_pieces, encode_pieces, read_model
 from chirpflow.llm.sharding import assign_shards
@@ -111,6 +111,32 @@ def test_licences_follow_ordered_rules(spark):
     assert found == {1: ["MIT"], 2: ["MIT", "all-rights-reserved"], 3: [], 4: []}
 
 
+def test_common_licence_statements_are_known(spark):
+    assert all(re.search(HINT, sentence) for sentence in SENTENCES.values())
+    stated = {
+        "This project is licensed under the MIT License - see the LICENSE.md file for details.": ["MIT"],
+        "Licensed under the MIT License (MIT)": ["MIT"],
+        "// SPDX-License-Identifier: GPL-2.0+\nint main() {": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Frob is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public "
+        "License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any "
+        "later version.": ["AGPL-3.0-or-later"],
+        "The library is distributed under the terms of the GNU Lesser General Public License v2.1.": ["LGPL-2.1"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+        "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "To the public domain under CC0: released under CC0 1.0": ["CC0-1.0"],
+        "    GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n Copyright": ["GPL-3.0"],
+        "    Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n TERMS": ["Apache-2.0"],
+        "This is not released under the MIT License.": [],
+        "The ship was released under the bridge.": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(stated)), DOCS)
+    assert {r["text"]: sorted(r["licences"]) for r in find_licences(spark, rows).collect()} == stated
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, docs):
     from sentencepiece import SentencePieceProcessor
