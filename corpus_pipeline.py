@@ -21,13 +21,13 @@ from chirpflow.sources.stages import new_run_dir, read_stage, write_stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told (no text or no letters); fill in missing languages."""
-    judged = predict_language(docs, fit_language(docs))
-    return (
-        judged.where(F.col("lang_pred") != UNDETERMINED)
-        .withColumn("lang", F.coalesce("lang", "lang_pred"))
-        .select(*docs.columns)
-    )
+    """Drop documents without text or letters; fill in missing languages.
+
+    A language stays null where it cannot be told, as when no document has one to learn from.
+    """
+    judged = predict_language(docs.where(F.col("text").rlike(r"\p{L}")), fit_language(docs))
+    told = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    return judged.withColumn("lang", F.coalesce("lang", told)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -24,3 +24,9 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch):
     assert left[100] == rows[0][1] and 130 not in left and prose(2, 40) not in left[168]
     tokens = {r["doc_id"]: r["tokens"] for r in corpus_pipeline.run(spark, scratch).collect()}
     assert tokens.keys() == left.keys() and all(tokens.values())
+
+
+def test_documents_without_any_language_are_kept(spark, scratch):
+    rows = [(1, prose(1, 30), None), (2, "12 !?", None), (3, None, None), (4, "日本語", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.identify_language(spark, docs, scratch).collect())) == [rows[0], rows[3]]
