@@ -1,15 +1,14 @@
-"""Removal of repeated passages, by distributed prefix doubling.
+"""Removal of repeated passages, found by the ranks of strings of fixed length.
 
-A rank stands for the string of some length at a position; ranks of short
-strings, taken in pairs at growing offsets, rank strings twice as long. Spark
-sorts the ranks of all documents, unique ones drop out, and only the others go
-on to the next length, until the threshold is reached.
+A rank is a hash that stands for the string of some length at a position. Each
+task computes the ranks of its own texts, and Spark compares those of all
+documents.
 
-Sorting every position would move many times the text. So each string of
+Comparing every position would move many times the text. So each string of
 threshold length is represented by an anchor, the short string inside it with
 the smallest rank. Equal strings have equal anchors, and neighbouring strings
 mostly share theirs: such a stretch of strings is one row. Single strings are
-sorted only where stretches with the same anchor differ, which is where
+compared only where stretches with the same anchor differ, which is where
 repeated passages begin and end.
 """
 
