@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Bytes of text handled together.
 BYTES = 4_000_000
@@ -25,7 +26,7 @@ def slices(batch: pa.RecordBatch, texts: list[str], size: int = BYTES) -> Iterat
 
 
 def map_slices(
-    rows: DataFrame, texts: list[str], compute: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
+    rows: DataFrame, texts: list[str], compute: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType
 ) -> DataFrame:
     """``mapInArrow`` over slices of bounded text; ``compute`` turns each into rows of ``schema``."""
 
