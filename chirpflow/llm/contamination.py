@@ -1,25 +1,27 @@
 """Benchmark text in training documents, found with an FM-index of each batch of documents.
 
 A document is contaminated where ten words in a row also stand in a benchmark
-item. Each batch of documents is indexed as a sequence of words and searched
-for all benchmark windows at once.
+item. Each slice of the documents is indexed as one sequence of words and
+searched for all benchmark windows at once. Words that the benchmark lacks
+cannot be in a window, so a row of them is one break in the sequence.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.llm.components import saved
 from chirpflow.llm.fm_index import FMIndex
 from chirpflow.llm.sieve import may_hold
+from chirpflow.llm.slices import with_columns
 
 WINDOW = 10
 #: Everything but digits, a-z and characters beyond ASCII separates words; A-Z count as a-z.
@@ -27,12 +29,12 @@ LOWERED = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-#: Documents that share one index.
-SHARD = 2000
+#: Bytes of documents that share one index, and windows searched for at a time.
+SHARD, SEARCHED = 2_000_000, 200_000
+BREAK = np.zeros(1, dtype=np.int32)
 #: Benchmark texts are searched for in parts of about this size, as every task holds one part in memory.
 PART_BYTES = 16_000_000
-#: Odd, so that no symbol of a window drops out of its hash.
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 HITS = "n_words long, hits array<struct<first:int,last:int>>, items array<string>"
 
 
@@ -40,14 +42,6 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(LOWERED).split()
 
 
-def _hashes(symbols: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """One number for each run of ``length`` symbols from the places ``at``; equal runs have equal ones."""
-    total = np.zeros(len(at), dtype=np.uint64)
-    for step in range(length):
-        total = total * MULTIPLIER + symbols[at + step].astype(np.uint64)
-    return total
-
-
 class Windows:
     """The windows of a set of benchmark items, by length and in order of their hashes."""
 
@@ -65,59 +59,42 @@ class Windows:
             if len(ids):
                 width = min(WINDOW, len(ids))
                 starts.setdefault(width, []).append(np.arange(end - len(ids), end - width + 1))
-        self.by_length = {}
-        for length, places in starts.items():
-            at = np.concatenate(places)
-            hashes = _hashes(self.symbols, at, length)
-            order = np.argsort(hashes)
-            self.by_length[length] = hashes[order], at[order]
-
-    def _shared(self, sequence: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-        """Which words of the sequence stand in a window with a known hash, and where the benchmark has such windows."""
-        near, shared = np.zeros(len(sequence), dtype=bool), {}
-        breaks = np.cumsum(sequence == 0)
-        for length, (hashes, starts) in self.by_length.items():
-            last = len(sequence) - length + 1
-            at = np.flatnonzero((breaks[length - 1 :] == breaks[:last]) & (sequence[:last] != 0))
-            seen = _hashes(sequence, at, length)
-            known = hashes[np.minimum(np.searchsorted(hashes, seen), len(hashes) - 1)] == seen
-            if known.any():
-                for step in range(length):
-                    near[at[known] + step] = True
-                keys = np.unique(seen[known])
-                shared[length] = starts[_ranges(np.searchsorted(hashes, keys), np.searchsorted(hashes, keys, "right"))]
-        return near, shared
+        self.by_length = {length: np.concatenate(places) for length, places in starts.items()}
+
+    def _possible(self, sequence: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Where the benchmark has windows of words that all stand in the sequence, by length and some at a time."""
+        absent = np.ones(len(self.vocabulary) + 1, dtype=np.int32)
+        absent[sequence] = 0
+        before = np.concatenate([[0], np.cumsum(absent[self.symbols])])
+        for length, starts in self.by_length.items():
+            starts = starts[before[starts + length] == before[starts]]
+            for at in range(0, len(starts), SEARCHED):
+                yield length, starts[at : at + SEARCHED]
 
     def search(self, texts: list[str | None]) -> list[tuple[int, np.ndarray, set[str]]]:
         """Per text: its number of words, which of them are hit, and the items that they come from."""
         get = self.vocabulary.get
         coded = []
         for words in map(words_of, texts):
-            coded.append(np.fromiter(map(get, words, repeat(0)), dtype=np.int64, count=len(words)))
+            coded.append(np.fromiter(map(get, words, repeat(0)), dtype=np.int32, count=len(words)))
         found = [(len(c), np.zeros(len(c), dtype=bool), set()) for c in coded]
-        # Only stretches that share a hash with the benchmark are indexed, and only those windows searched for.
-        sequence = np.concatenate([x for c in coded for x in ([0], c)] + [[0] * WINDOW])
-        near, shared = self._shared(sequence)
-        if not shared:
-            return found
-        edges = np.flatnonzero(np.diff(near)) + 1
-        places = np.concatenate([x for a, b in zip(edges[::2], edges[1::2]) for x in (np.arange(a, b), [0])])
+        sequence = np.concatenate([x for c in coded for x in (BREAK, c)] + [BREAK])
+        offsets = np.cumsum([0] + [len(c) + 1 for c in coded]) + 1
+        places = np.flatnonzero((sequence != 0) | (np.concatenate([[1], sequence[:-1]]) != 0))
         values, symbols = np.unique(sequence[places], return_inverse=True)
+        if len(values) < 2:
+            return found
         index = FMIndex(symbols)
-        offsets = np.cumsum([0] + [len(c) + 1 for c in coded]) + 1
-        for length, starts in shared.items():
-            windows, same = np.unique(self.symbols[starts[:, None] + np.arange(length)], axis=0, return_inverse=True)
-            items = np.searchsorted(self.ends, starts, side="right")[np.argsort(same, kind="stable")]
-            owners = [
-                {self.names[i] for i in part} - {None} for part in np.split(items, np.cumsum(np.bincount(same))[:-1])
-            ]
-            low, high = index.search(np.where(np.isin(windows, values), np.searchsorted(values, windows), len(values)))
-            which = np.repeat(np.arange(len(windows)), high - low)
+        for length, starts in self._possible(sequence):
+            patterns = np.searchsorted(values, self.symbols[starts[:, None] + np.arange(length)])
+            low, high = index.search(patterns)
+            owner = np.repeat(np.searchsorted(self.ends, starts, side="right"), high - low)
             at = places[index.locate(_ranges(low, high))]
             document = np.searchsorted(offsets, at, side="right") - 1
-            for doc, first, window in zip(document, at - offsets[document], which):
+            for doc, first, item in zip(document, at - offsets[document], owner):
                 found[doc][1][first : first + length] = True
-                found[doc][2].update(owners[window])
+                if self.names[item] is not None:
+                    found[doc][2].add(self.names[item])
         return found
 
 
@@ -144,42 +121,38 @@ def read_windows(benchmark: DataFrame) -> Iterator[Windows]:
         yield Windows([tuple(r) for r in rows.toLocalIterator()])
 
 
-def _search_all(windows: Windows, texts: pd.Series) -> Iterator[tuple[int, np.ndarray, set[str]]]:
-    for at in range(0, len(texts), SHARD):
-        yield from windows.search(texts[at : at + SHARD].tolist())
-
+def _listed(found: list[tuple[int, np.ndarray, set[str]]]) -> list[pa.Array]:
+    return [
+        pa.array([n for n, _, _ in found], pa.int64()),
+        pa.array([_spans(hit) for _, hit, _ in found], SPANS),
+        pa.array([sorted(items) for _, _, items in found], pa.list_(pa.string())),
+    ]
 
-def _search_columns(windows: Windows) -> Callable[[pd.Series], pd.DataFrame]:
-    def search(texts: pd.Series) -> pd.DataFrame:
-        found = [(n, _spans(hit), sorted(items)) for n, hit, items in _search_all(windows, texts)]
-        return pd.DataFrame(found, columns=["n_words", "hits", "items"])
 
-    return search
-
-
-def _joined(texts: pd.Series, hits: pd.Series, items: pd.Series) -> pd.DataFrame:
+def _joined(texts: list, hits: list, items: list) -> list[pa.Array]:
     """The hits and items that several parts of a benchmark gave for each text, as if found at once."""
     found = []
     for text, spans, names in zip(texts, hits, items):
         hit = np.zeros(len(words_of(text)), dtype=bool)
-        for span in spans if spans is not None else ():
+        for span in spans or ():
             hit[span["first"] : span["last"] + 1] = True
-        found.append((len(hit), _spans(hit), sorted(set(names if names is not None else ()))))
-    return pd.DataFrame(found, columns=["n_words", "hits", "items"])
+        found.append((len(hit), hit, set(names or ())))
+    return _listed(found)
 
 
 def _search_parts(docs: DataFrame, parts: Iterator[Windows]) -> DataFrame:
-    """Add ``_found`` from one pass over the documents for each part of the benchmark.
+    """As ``find_contamination``, from one pass over the documents for each part of the benchmark.
 
-    Each pass stores what it found under the digest of the text, so rows need no
+    The columns of ``docs`` other than text come back in a struct ``own``. Each pass stores what it found under the digest of the text, so rows need no
     id and only texts with hits are joined again.
     """
     spark, digest = docs.sparkSession, F.sha2("text", 256)
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    docs = docs.select("text", F.struct(F.lit(0).alias(""), *others).alias("own"))
     passes = []
     for windows in parts:
-        found = docs.select("text").withColumn("_found", F.pandas_udf(_search_columns(windows), HITS)("text"))
-        hit = found.select(digest.alias("_digest"), "_found.hits", "_found.items").where(F.size("hits") > 0)
-        passes.append(saved(spark, hit))
+        found = _search_once(docs.select("text"), windows)
+        passes.append(saved(spark, found.where(F.size("hits") > 0).select(digest.alias("_digest"), "hits", "items")))
     hits = reduce(DataFrame.union, passes).groupBy("_digest")
     hits = hits.agg(F.flatten(F.collect_set("hits")).alias("_hits"), F.flatten(F.collect_set("items")).alias("_items"))
     hits = saved(spark, hits)
@@ -187,7 +160,11 @@ def _search_parts(docs: DataFrame, parts: Iterator[Windows]) -> DataFrame:
     none = [F.lit(None).cast(hits.schema[c].dataType).alias(c) for c in ("_hits", "_items")]
     held = docs.where(suspect).withColumn("_digest", digest).join(hits, "_digest", "left")
     both = docs.where(~suspect).select("*", *none).union(held.select(*docs.columns, "_hits", "_items"))
-    return both.select(*docs.columns, F.pandas_udf(_joined, HITS)("text", "_hits", "_items").alias("_found"))
+    return with_columns(both, ["text", "_hits", "_items"], _joined, HITS, SHARD).drop("_hits", "_items")
+
+
+def _search_once(docs: DataFrame, windows: Windows) -> DataFrame:
+    return with_columns(docs, ["text"], lambda texts: _listed(windows.search(texts)), HITS, SHARD)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -199,10 +176,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     parts = read_windows(benchmark)
     first, second = next(parts), next(parts, None)
     if second is None:
-        found = docs.withColumn("_found", F.pandas_udf(_search_columns(first), HITS)("text"))
-    else:
-        found = _search_parts(docs, chain([first, second], parts))
-    return found.select(*docs.columns, "_found.*")
+        return _search_once(docs, first)
+    return _search_parts(docs, chain([first, second], parts)).select(*_own(docs.columns), "n_words", "hits", "items")
+
+
+def _own(columns: list[str]) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col(f"own.`{c}`").alias(c) for c in columns]
 
 
 def without_words(text: str, hits: list[dict[str, int]]) -> str:
@@ -220,19 +199,17 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     parts = read_windows(benchmark)
     first, second = next(parts), next(parts, None)
 
-    def cut(texts: pd.Series) -> pd.Series:
-        found = _search_all(first, texts)
-        return pd.Series(
-            [without_words(t, _spans(hit)) if hit.any() else t for t, (_, hit, _) in zip(texts, found)], dtype=object
-        )
+    def cut(texts: list[str | None]) -> list[pa.Array]:
+        found = zip(texts, first.search(texts))
+        return [pa.array([without_words(t, _spans(hit)) if hit.any() else t for t, (_, hit, _) in found], pa.string())]
 
-    def cut_found(texts: pd.Series, hits: pd.Series) -> pd.Series:
-        return pd.Series([without_words(t, h) if len(h) else t for t, h in zip(texts, hits)], dtype=object)
+    def cut_found(texts: list[str | None], hits: list) -> list[pa.Array]:
+        return [pa.array([without_words(t, h) if h else t for t, h in zip(texts, hits)], pa.string())]
 
     if second is None:
-        return docs.withColumn("text", F.pandas_udf(cut, "string")("text"))
-    found = _search_parts(docs, chain([first, second], parts))
-    return found.withColumn("text", F.pandas_udf(cut_found, "string")("text", "_found.hits")).select(*docs.columns)
+        return with_columns(docs, ["text"], cut, "text string", SHARD).select(*docs.columns)
+    found = _search_parts(docs, chain([first, second], parts)).select("text", "hits", "own")
+    return with_columns(found, ["text", "hits"], cut_found, "text string", SHARD).select(*_own(docs.columns))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,7 @@ class FMIndex:
         left = before
         for bit in reversed(range(int(symbols.max()).bit_length())):
             zero = (left >> bit) & 1 == 0
-            self.levels.append((bit, np.concatenate([[0], np.cumsum(zero)]), int(zero.sum())))
+            self.levels.append((bit, np.concatenate([[0], np.cumsum(zero)]).astype(np.int32), int(zero.sum())))
             left = np.concatenate([left[zero], left[~zero]])
         self.base = self._descend(np.arange(len(self.first)), np.zeros(len(self.first), dtype=np.int64))
 
@@ -70,12 +70,12 @@ class FMIndex:
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The range of sorted suffixes that start with each pattern (one per row, symbols above 0)."""
         low = np.zeros(len(patterns), dtype=np.int64)
-        high = np.full(len(patterns), len(self.before))
-        known = (patterns < len(self.first) - 1).all(axis=1)
+        high = np.where((patterns < len(self.first) - 1).all(axis=1), len(self.before), 0)
         for column in reversed(range(patterns.shape[1])):
-            symbol = np.where(known, patterns[:, column], 0)
-            low, high = self._step(symbol, low), self._step(symbol, high)
-        return low, np.where(known, high, low)
+            left = np.flatnonzero(low < high)
+            symbol = patterns[left, column]
+            low[left], high[left] = self._step(symbol, low[left]), self._step(symbol, high[left])
+        return low, np.maximum(low, high)
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Text positions of the given sorted suffixes."""

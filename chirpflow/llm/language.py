@@ -10,16 +10,16 @@ kernel values against them, so scoring a batch is two matrix products.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.llm.ngrams import code_points, ngram_buckets
 from chirpflow.llm.samples import held_out, stratified_sample
+from chirpflow.llm.slices import with_columns
 
 SIZES = (1, 2, 3, 4)
 BITS = 13
@@ -33,7 +33,7 @@ def presence(texts: list[str | None]) -> np.ndarray:
     out = np.zeros((len(texts), 1 << BITS), dtype=np.float32)
     for row, text in zip(out, texts):
         letters = NOT_LETTERS.sub(" ", text or "").strip()
-        if letters:
+        if any(map(str.isalpha, letters)):  # the pattern also leaves numerals such as ² and Ⅷ
             for buckets in ngram_buckets(code_points(f" {letters} "), SIZES, BITS):
                 row[buckets] = 1
             row /= np.sqrt(row.sum())
@@ -100,14 +100,11 @@ def fit_language(labelled: DataFrame, per_language: int = 400) -> LanguageModel:
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1), judged on the whole text; all rows stay."""
 
-    @F.pandas_udf("lang string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            names, scores = model.predict(texts.tolist())
-            yield pd.DataFrame({"lang": names, "score": scores})
+    def judge(texts: list[str | None]) -> list[pa.Array]:
+        names, scores = model.predict(texts)
+        return [pa.array(names, pa.string()), pa.array(scores)]
 
-    judged = docs.withColumn("_judged", predict("text"))
-    return judged.withColumn("lang_pred", F.col("_judged.lang")).withColumn("score", F.col("_judged.score")).drop("_judged")
+    return with_columns(docs, ["text"], judge, "lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ from math import log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpflow.llm.arrays import bound, running
+
 #: Kind, pattern, group whose length counts, least length of that group.
 FORMATS = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -22,6 +24,8 @@ FORMATS = (
 )
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Long tokens that no key looks like: of one kind of characters only (numbers, DNA, dividers), and UUIDs.
+PLAIN = r"^([a-z/_=-]+|[A-Z/_=-]+|[0-9+/_=-]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})$"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Ordinary identifiers of all kinds: names in code, paths, slugs, dates, numbers, assignments.
 IDENTIFIERS = """
@@ -121,26 +125,41 @@ def labelled_tokens(docs: DataFrame, documents: int = 1000) -> DataFrame:
     )
 
 
-def _located(text: Column, pattern: str, kind_no: int, keep) -> Column:
-    """Spans of the leftmost matches that ``keep`` accepts, as (start, kind_no, end) in code points.
+def _located(text: Column, pattern: str, kind_no: int, accepted: Column) -> Column:
+    """Spans of the leftmost matches that are ``accepted`` (one boolean each), as (start, kind_no, end) in code points.
 
     Offsets add up from the lengths of the matches and of the text between them.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(NO_SPANS).alias("spans"))
-
-    def step(state: Column, i: Column) -> Column:
-        begin = state["at"] + F.length(F.get(gaps, i))
-        end = begin + F.length(F.get(found, i))
-        span = F.struct(begin.alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"))
-        return F.struct(
-            end.alias("at"),
-            F.when(keep(i), F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
+    lengths = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), F.length)
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+
+    def spans(lengths: Column) -> Column:
+        steps = F.zip_with(lengths, F.slice(gaps, F.lit(1), F.size(lengths)), lambda found, gap: found + gap)
+        ends = running(steps, lambda a, b: a + b)
+        placed = F.zip_with(
+            ends,
+            lengths,
+            lambda end, long: F.struct((end - long).alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end")),
         )
+        return F.array_compact(F.zip_with(placed, accepted, lambda span, good: F.when(good, span)))
+
+    return F.when(text.rlike(pattern), bound(lengths, spans)).otherwise(F.array().cast(NO_SPANS))
+
 
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(NO_SPANS))
+def _merged(known: Column, random: Column) -> Column:
+    """All known spans and the random ones that touch none of them, in order."""
+    is_known = lambda span: span["kind_no"] < len(FORMATS)
+
+    def apart(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(is_known(s), s["end"]).otherwise(0))
+        starts = F.transform(F.reverse(spans), lambda s: F.when(is_known(s), s["start"]).otherwise(2**31 - 1))
+        before, after = running(ends, F.greatest), F.reverse(running(starts, F.least))
+        room = F.zip_with(before, after, lambda a, b: F.struct(a.alias("after"), b.alias("before")))
+        free = lambda s, r: is_known(s) | ((r["after"] <= s["start"]) & (s["end"] <= r["before"]))
+        return F.array_compact(F.zip_with(spans, room, lambda s, r: F.when(free(s, r), s)))
+
+    both = bound(F.array_sort(F.concat(known, random)), apart)
+    return F.when(F.size(random) > 0, both).otherwise(F.array_sort(known))
 
 
 def find_secrets(docs: DataFrame, model: MarkovModel, least_score: float = 0.25) -> DataFrame:
@@ -148,50 +167,37 @@ def find_secrets(docs: DataFrame, model: MarkovModel, least_score: float = 0.25)
 
     Offsets count code points from 0, the end is exclusive. Kinds are those of
     ``FORMATS``, then random-looking tokens that no known format touches. A null
-    or empty text has no spans; all rows and columns stay.
+    or empty text has no spans; all rows and other columns stay. Time grows with
+    the length of a text, also if it holds nothing but secrets.
     """
-    text = F.col("text")
+    text = F.coalesce("text", F.lit(""))
     known = []
     for kind_no, (_, pattern, group, least) in enumerate(FORMATS):
-        parts = F.regexp_extract_all(text, F.lit(pattern), group)
-        known.append(_located(text, pattern, kind_no, lambda i, p=parts, n=least: F.length(F.get(p, i)) >= n))
-    tokens = F.regexp_extract_all(text, F.lit(CANDIDATE), 0)
-    random = _located(text, CANDIDATE, len(FORMATS), lambda i: model.score(F.get(tokens, i)) >= least_score)
-    base = F.concat(*known)
-    none = F.array().cast(NO_SPANS)
-    return (
-        docs.withColumn("_known", F.coalesce(base, none))
-        .withColumn("_random", F.coalesce(random, none))
-        .withColumn(
-            "secrets",
-            F.array_sort(
-                F.concat(
-                    "_known",
-                    F.filter(
-                        "_random",
-                        lambda r: ~F.exists("_known", lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])),
-                    ),
-                )
-            ),
-        )
-        .drop("_known", "_random")
-    )
+        lengths = F.transform(F.regexp_extract_all(text, F.lit(pattern), group), F.length)
+        enough = F.zip_with(lengths, F.array_repeat(F.lit(least), F.size(lengths)), lambda long, least: long >= least)
+        known.append(_located(text, pattern, kind_no, enough))
+    scored = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), lambda t: ~t.rlike(PLAIN) & (model.score(t) >= least_score))
+    found = F.struct(F.concat(*known).alias("known"), _located(text, CANDIDATE, len(FORMATS), scored).alias("random"))
+    return docs.withColumn("secrets", bound(found, lambda f: _merged(f["known"], f["random"])))
 
 
 def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with every span replaced; spans must be ordered by start. Overlapping spans become one mask."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        fresh = (span["start"] >= state["at"]) & (span["end"] > state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.concat(state["out"], between, F.when(fresh, mask).otherwise("")).alias("out"),
-        )
+    wide = "UTF-32"  # four bytes for each character, so a part is found without counting from the start
+
+    def masked(spans: Column) -> Column:
+        covered = F.concat(F.array(F.lit(0)), running(F.transform(spans, lambda s: s["end"]), F.greatest))
+        starts = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.length(text)))
+        gaps = F.zip_with(covered, starts, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+        def pieces(letters: Column) -> Column:
+            kept = lambda g: F.decode(F.substring(letters, g["start"] * 4 + 1, (g["end"] - g["start"]) * 4), wide)
+            first = lambda g, i: F.when(i == 0, kept(g)).otherwise(F.concat(F.lit(mask), kept(g)))
+            return F.transform(gaps, lambda g, i: F.when((g["end"] >= g["start"]) | (i == 0), first(g, i)).otherwise(""))
+
+        return F.array_join(bound(F.encode(text, wide), pieces), "")
 
-    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, bound(spans, masked)).otherwise(text)
 
 
 def _joined(spans: Column) -> Column:

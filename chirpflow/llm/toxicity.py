@@ -54,7 +54,12 @@ def _feature_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit_weights(
     labels: np.ndarray, sets: list[np.ndarray], keep: int = 20_000, steps: int = 300, decay: float = 1e-3
 ) -> ToxicityModel:
-    """Fit on feature sets. Only the ``keep`` n-grams that tell the classes apart best get a weight."""
+    """Fit on feature sets. Only the ``keep`` n-grams that tell the classes apart best get a weight.
+
+    With nothing to learn from, every text gets the same score next to 0.
+    """
+    if not sets:
+        return ToxicityModel(np.zeros(1 << BITS, dtype=np.float32), -30.0)
     toxic = labels == 1
     size = 1 << BITS
     counts = [np.zeros(size), np.zeros(size)]

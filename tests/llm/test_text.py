@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from chirpflow.llm.contamination import find_contamination, remove_contamination
 from chirpflow.llm.language import fit_language, predict_language
 from chirpflow.llm.licences import HINT, SENTENCES, find_licences
-from chirpflow.llm.secrets import find_secrets, fit_markov, labelled_tokens, redact
+from chirpflow.llm.secrets import ALPHABET, FORMATS, MarkovModel, find_secrets, fit_markov, labelled_tokens, redact
 from chirpflow.llm.sentencepieces import decode_pieces, encode_pieces, read_model
 from chirpflow.llm.sharding import assign_shards
 from chirpflow.llm.toxicity import fit_toxicity, score_toxicity
@@ -98,6 +100,44 @@ def test_ordinary_identifiers_are_no_secrets(spark, docs):
     assert {r["text"] for r in found.collect()} == set(keys)
 
 
+def test_known_formats_equal_a_plain_search(spark, docs):
+    # Made-up credentials, glued together in all ways.
+    parts = ["password", "Api_key", "token", ": ", "=", "'", '"', " ", "\n", "hunter22", "abc", "AKIA", "QX7RT5ZZ" * 2, "0a1b2c3d" * 3, "é"]
+    pick = random.Random(3)
+    texts = ["".join(pick.choice(parts) for _ in range(pick.randint(0, 40))) for _ in range(400)]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), DOCS), MarkovModel([0.0] * len(ALPHABET) ** 2))
+    for row in found.collect():
+        spans = []
+        for kind, (_, pattern, group, least) in enumerate(FORMATS):
+            plain = pattern if kind != 2 else "[0-9a-f]+"
+            spans += [(m.start(), kind, m.end()) for m in re.finditer(plain, row["text"], re.ASCII) if len(m[group]) >= least]
+        assert [tuple(s) for s in row["secrets"]] == sorted(spans)
+
+
+def test_a_text_full_of_secrets_is_scanned_and_masked(spark, docs):
+    # Made-up digests.
+    lines = [f"{hashlib.sha1(str(k).encode()).hexdigest()}  é{k}.txt" for k in range(20_000)]
+    uuid = "123e4567-e89b-12d3-a456-426614174000"
+    rows = spark.createDataFrame([(1, "\n".join(lines)), (2, f"{uuid} {'ACGT' * 9} 3.1415926535897932384626")], DOCS)
+    found = find_secrets(rows, fit_markov(labelled_tokens(docs))).withColumn("clean", redact(F.col("text"), F.col("secrets")))
+    many, none = found.select(F.size("secrets").alias("n"), "clean").collect()
+    assert many["n"] == len(lines) and many["clean"] == "\n".join(f"[SECRET]{line[40:]}" for line in lines)
+    assert none["n"] == 0
+
+
+def test_nothing_to_learn_from_gives_one_score(spark, docs):
+    model = fit_toxicity(docs, spark.createDataFrame([(100, None)], "doc_id long, toxic int"))
+    scores = {r["score"] for r in score_toxicity(docs, model).collect()}
+    assert len(scores) == 1 and 0 <= scores.pop() < 0.01
+
+
+def test_numerals_are_no_letters(spark, docs):
+    model = fit_language(docs.withColumn("lang", F.lit("en")))
+    texts = ["²", "½ 12", "Ⅷ ①", None, "", "a²"]
+    found = predict_language(spark.createDataFrame(list(enumerate(texts)), DOCS), model)
+    assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == ["und"] * 5 + ["en"]
+
+
 def test_licences_follow_ordered_rules(spark):
     mit = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
