@@ -78,6 +78,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/chirpflow/{job}-{uuid.uuid4().hex}"
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` stored in the shared checkpoint folder, so that repeated steps start from there."""
+    work_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
