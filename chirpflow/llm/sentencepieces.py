@@ -26,6 +26,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField,
 from sentencepiece import SentencePieceProcessor
 
 from chirpflow.llm.fm_index import prefix_order
+from chirpflow.llm.slices import release_memory
 
 SPACE = "▁"
 UNITS = re.compile(r" *[^ \n]+| +|\n")
@@ -284,7 +285,9 @@ class PieceModel:
 @lru_cache(maxsize=2)
 def load_pieces(proto: bytes) -> PieceModel:
     """A worker prepares each model once."""
-    return PieceModel(proto)
+    model = PieceModel(proto)
+    release_memory()
+    return model
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -324,7 +327,7 @@ def encode_pieces(docs: DataFrame, model: bytes, verify: bool = False) -> DataFr
                 [*batch.columns, *added], names=[*batch.schema.names, *(f.name for f in fields)]
             )
         pieces.forget()  # the worker lives on and may turn to other work
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return docs.mapInArrow(encode, StructType([*docs.schema.fields, *fields]))
 

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 BITS = 24
-PAGE = 1 << 15
+PAGE = 1 << 15  # bits that one aggregate holds
 
 
 def may_hold(ids: DataFrame, key: Column) -> Column:
@@ -17,21 +14,20 @@ def may_hold(ids: DataFrame, key: Column) -> Column:
 
     The ids are hashed into a bitmap of 2 MB, whatever their number. With more
     than some millions of ids it lets more rows through; a join must follow in
-    any case, so the result is the same and only the saving shrinks.
+    any case, so the result is the same and only the saving shrinks. The bitmap
+    is a subquery of the query that uses it.
     """
-    place = F.shiftrightunsigned(F.xxhash64(ids.columns[0]), 64 - BITS)
+    place = lambda of: F.shiftrightunsigned(F.xxhash64(of), 64 - BITS)
     pages = (
-        ids.select(place.alias("place"))
-        .groupBy((F.col("place") / PAGE).cast("int").alias("page"))
+        ids.select(place(ids.columns[0]).alias("place"))
+        .groupBy(F.shiftright("place", 15).alias("page"))
         .agg(F.bitmap_construct_agg(F.col("place") % PAGE).alias("bits"))
-        .collect()
+        .agg(F.map_from_entries(F.collect_list(F.struct("page", "bits"))).alias("pages"))
     )
-    bitmap = np.zeros((1 << BITS) // 8, dtype=np.uint8)
-    for row in pages:
-        bitmap[row["page"] * PAGE // 8 : (row["page"] + 1) * PAGE // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
-
-    def check(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
-
-    return F.pandas_udf(check, BooleanType())(F.shiftrightunsigned(F.xxhash64(key), 64 - BITS))
+    empty = F.lit(bytes(PAGE // 8))
+    numbers = F.sequence(F.lit(0).cast("long"), F.lit((1 << BITS) // PAGE - 1).cast("long"))
+    bitmap = pages.select(F.transform(numbers, lambda page: F.coalesce(F.try_element_at("pages", page), empty))).scalar()
+    at = place(key)
+    page = F.get(bitmap, F.shiftright(at, 15).cast("int"))
+    byte = F.substring(page, (F.shiftright(at % PAGE, 3) + 1).cast("int"), F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (at % 8).cast("int")) == 1
