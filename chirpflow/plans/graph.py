@@ -251,8 +251,11 @@ def clean_tweets(spark: SparkSession, folder: str) -> DataFrame:
     return build_tweets_table(raw_tweets(spark, folder))
 
 
-def event_tweets(spark: SparkSession, folder: str, texts: bool = True) -> DataFrame:
-    """The columns of the clean tweets that interactions need; without ``texts``, only who met whom.
+def event_tweets(spark: SparkSession, folder: str, texts: bool = True, tags: bool | None = None) -> DataFrame:
+    """The columns of the clean tweets that interactions need; without ``texts`` and ``tags``, only who met whom.
+
+    Tags come with the texts unless asked for. Use one such table for all that is
+    joined later: tables with other columns may keep another capture of a tweet.
 
     They are chosen before the tweets are deduplicated, so that nothing else is
     read or shuffled. The columns keep the order of the raw table, so the same
@@ -265,7 +268,7 @@ def event_tweets(spark: SparkSession, folder: str, texts: bool = True) -> DataFr
         "lang",
         *[F.col("text").alias("content")] * texts,
         F.col("user.id_str").alias("user_id_str"),
-        *[tweets.hashtag_texts().alias("hashtags")] * texts,
+        *[tweets.hashtag_texts().alias("hashtags")] * (texts if tags is None else tags),
         F.col("in_reply_to_user_id_str").alias("replier_id_str"),
         F.col("retweeted_status.user.id_str").alias("org_auth_str"),
     ]
@@ -342,12 +345,13 @@ def latest_pair_tweet(spark: SparkSession, folder: str) -> DataFrame:
     return _by_kind(spark, folder, interactions.latest_pair_tweet)
 
 
-def _counted(spark: SparkSession, folder: str) -> DataFrame:
+def _counted(events: DataFrame) -> DataFrame:
     """``uid, cid, rp_count, rt_count`` of every pair; a kind without events is null."""
-    replies = reply_pair_counts(spark, folder).withColumnRenamed("count", "rp_count")
-    return replies.join(
-        retweet_pair_counts(spark, folder).withColumnRenamed("count", "rt_count"), PAIR_KEY, "full"
+    replies, retweets = (
+        interactions.pair_counts(interactions.interacting_pairs(events, kind)).withColumnRenamed("count", name)
+        for kind, name in (("reply", "rp_count"), ("retweet", "rt_count"))
     )
+    return replies.join(retweets, PAIR_KEY, "full")
 
 
 def _merged(spark: SparkSession, folder: str, with_lists: bool = False) -> DataFrame:
@@ -364,14 +368,14 @@ def merge_interactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interaction_score(spark: SparkSession, folder: str) -> DataFrame:
-    return scores.interaction_score(_counted(spark, folder)).select(
+    return scores.interaction_score(_counted(event_tweets(spark, folder, texts=False))).select(
         "uid", "cid", "rp_count", "rt_count", "intscore"
     )
 
 
 def top_interacting_pairs(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The ``n`` pairs with the highest interaction score, ranked from 1."""
-    scored = scores.interaction_score(_counted(spark, folder))
+    scored = scores.interaction_score(_counted(event_tweets(spark, folder, texts=False)))
     weight = 2 * F.col("rp_count") + F.col("rt_count")
     order = [weight.desc(), F.col("uid").asc(), F.col("cid").asc()]
     top = scored.orderBy(*order).limit(n)
@@ -398,8 +402,8 @@ def latest_contact_by_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_hashtag_bags(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_tweets(spark, folder)
-    pairs = scores.interaction_score(_counted(spark, folder)).select("uid", "cid", "rp_count", "rt_count")
+    clean = event_tweets(spark, folder, texts=False, tags=True)
+    pairs = scores.interaction_score(_counted(clean)).select("uid", "cid", "rp_count", "rt_count")
     bags = interactions.user_hashtag_bags(clean)
     return interactions.attach_hashtag_bags(pairs, bags).select(
         "uid", "cid", "rp_count", "rt_count", "uid_hash", "cid_hash"
@@ -408,8 +412,8 @@ def attach_hashtag_bags(spark: SparkSession, folder: str) -> DataFrame:
 
 def hashtag_score(spark: SparkSession, folder: str) -> DataFrame:
     popular = lexicons.popular_tags(spark, folder)
-    clean = event_tweets(spark, folder)
-    pairs = _counted(spark, folder).select("uid", "cid")
+    clean = event_tweets(spark, folder, texts=False, tags=True)
+    pairs = _counted(clean).select("uid", "cid")
     return scores.hashtag_score(pairs, clean, popular).select("uid", "cid", "m", "hscore")
 
 

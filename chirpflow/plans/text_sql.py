@@ -158,6 +158,39 @@ SELECT term, CAST(sum(n) AS BIGINT) AS tf_sum, count(*) AS df,
 FROM per_tweet GROUP BY term"""
 )
 
+DAILY_TOPICS_SQL = (
+    _with(STOP_LIST_CTE, BANNED_CTE)
+    + f""", captures AS (
+  SELECT id, text, created_at, CAST({TWEET_TIME_SQL.format(c="created_at")} AS DATE) AS day,
+    {_impact(_impact_words('text'), 'favorite_count', 'struct_extract("user", \'followers_count\')', 'retweet_count')} AS impact
+  FROM raw_tweets, stop_list
+  WHERE lang = 'en' AND id IS NOT NULL AND id_str IS NOT NULL AND retweeted_status IS NULL
+    AND struct_extract("user", 'id') IS NOT NULL AND struct_extract("user", 'id_str') IS NOT NULL AND text IS NOT NULL
+),
+tweets AS (
+  SELECT * FROM captures WHERE day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY impact DESC NULLS LAST, text, created_at) = 1
+),
+words AS (
+  SELECT id, day, impact, unnest({_kept_words(f"regexp_replace(text, '{FULL_URL_RE}', '', 'g')")}) AS term FROM tweets, stop_list
+),
+terms AS (
+  SELECT day, term, round(count(*) * ln((SELECT count(*) FROM tweets t WHERE t.day = words.day) / count(DISTINCT id)), 6) AS score
+  FROM words GROUP BY day, term
+),
+top AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, term) AS INTEGER) AS term_rank FROM terms
+  QUALIFY term_rank <= 10
+),
+listed AS (
+  SELECT day, term_rank, term, score, id,
+    CAST(row_number() OVER (PARTITION BY day, term ORDER BY impact DESC NULLS LAST, id) AS INTEGER) AS tweet_rank
+  FROM (SELECT DISTINCT day, term, id, impact FROM words) JOIN top USING (day, term) QUALIFY tweet_rank <= 3
+)
+SELECT l.day, term_rank, term, score, tweet_rank, id, {_censor_substring('text')} AS censored, impact
+FROM listed l JOIN tweets USING (id), banned_list"""
+)
+
 LOAD_STOP_WORDS_SQL = _with(STOP_CTE) + "SELECT word FROM stop"
 LOAD_POPULAR_TAGS_SQL = (
     "SELECT DISTINCT " + UNICODE_LOWER_SQL.format(c="regexp_replace(tag, '\\r$', '')") + " AS tag FROM popular_tags"
@@ -249,6 +282,7 @@ TEXT_SQL = {
     "engagement_counters": ENGAGEMENT_COUNTERS_SQL,
     "build_text_features": BUILD_TEXT_FEATURES_SQL,
     "topic_tfidf": TOPIC_TFIDF_SQL,
+    "daily_topics": DAILY_TOPICS_SQL,
     "load_stop_words": LOAD_STOP_WORDS_SQL,
     "load_popular_tags": LOAD_POPULAR_TAGS_SQL,
     "decode_banned_words": DECODE_BANNED_WORDS_SQL,

@@ -126,3 +126,9 @@ def malformed_tweet_lines(lines: DataFrame) -> DataFrame:
 
 def tweet_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/tweet_lines.parquet")
+
+
+def deleted_tweets(lines: DataFrame) -> DataFrame:
+    """``id`` of every tweet that a line reports as deleted, each once."""
+    notice = F.variant_get(F.col("_doc"), "$.delete.status.id", "variant")
+    return _with_parsed(lines).select(_typed(notice, T.LongType()).alias("id")).where("id is not null").distinct()

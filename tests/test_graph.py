@@ -366,3 +366,11 @@ def test_activity_summaries_with_a_hot_user_match_brute_force(spark):
     got_daily = {(r.day, r.tag): (r.tweets, r.users)
                  for r in tweets.daily_hashtag_counts(c).collect()}
     assert got_daily == want
+
+
+def test_pairs_and_tags_come_from_the_same_capture(spark, scratch):
+    # Two made-up captures of one tweet that differ in text, reply target and tags.
+    rows = [tweet(1, "5", "x", ["one"], reply_to="7"), tweet(1, "5", "y", ["two"], reply_to="6")]
+    tweets_df(spark, rows).write.parquet(f"{scratch}/raw_tweets.parquet")
+    (row,) = graph.attach_hashtag_bags(spark, scratch).collect()
+    assert (row["uid"], row["cid"], row["uid_hash"]) in [("5", "7", ["one"]), ("5", "6", ["two"])]
