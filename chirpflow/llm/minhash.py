@@ -16,7 +16,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from chirpflow.llm.components import connected_components, saved
 from chirpflow.llm.sieve import may_hold
@@ -77,13 +76,10 @@ def _sign(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "same", "signature"])
 
 
-@F.pandas_udf(IntegerType())
-def agreement(one: pd.Series, two: pd.Series) -> pd.Series:
+def agreement(one: Column, two: Column) -> Column:
     """On how many minima two signatures agree."""
-    if one.empty:
-        return pd.Series([], dtype="int32")
-    a, b = (np.frombuffer(b"".join(s), dtype=np.uint32).reshape(-1, HASHES) for s in (one, two))
-    return pd.Series((a == b).sum(axis=1).astype(np.int32))
+    places = F.sequence(F.lit(1), F.lit(HASHES * 4 - 3), F.lit(4))
+    return F.size(F.filter(places, lambda at: F.substring(one, at, F.lit(4)) == F.substring(two, at, F.lit(4))))
 
 
 def alike(one: np.ndarray, two: np.ndarray) -> bool:
