@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpflow.functions.times import epoch_seconds, parse_tweet_time
@@ -175,6 +175,27 @@ def latest_profiles(sightings: DataFrame) -> DataFrame:
     )
 
 
+def profile_history(sightings: DataFrame) -> DataFrame:
+    """``user_id_str, screen_name, description, valid_from, valid_to``: each version of a profile and its period.
+
+    A version lasts until the next one is seen; the last has no end. Sightings without a user
+    or time are left out, and of several at one time the best counts. Each user's
+    days are first reduced to their changes, so a very active account is
+    spread over its days and only its changes meet in one place.
+    """
+    known = sightings.where("user_id_str is not null and ts is not null")
+    best = known.groupBy("user_id_str", "ts").agg(F.max(sighting_rank(known)).alias("_best"))
+    seen = best.select("user_id_str", "ts", F.struct("_best.screen_name", "_best.description").alias("profile"))
+
+    def changes(rows: DataFrame, *within: str) -> DataFrame:
+        before = F.lag("profile").over(Window.partitionBy("user_id_str", *within).orderBy("ts"))
+        return rows.withColumn("before", before).where(~F.col("profile").eqNullSafe(F.col("before"))).drop("before")
+
+    daily = changes(seen.withColumn("day", F.floor(epoch_seconds(F.col("ts")) / 86400)), "day").drop("day")
+    following = F.lead("ts").over(Window.partitionBy("user_id_str").orderBy("ts"))
+    return changes(daily).select("user_id_str", "profile.*", F.col("ts").alias("valid_from"), following.alias("valid_to"))
+
+
 def daily_hashtag_counts(clean: DataFrame) -> DataFrame:
     """``day, tag, tweets, users``: per UTC day and lower-cased tag of the clean tweets.
 

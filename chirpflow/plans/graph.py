@@ -464,3 +464,10 @@ def user_contact_degree(spark: SparkSession, folder: str) -> DataFrame:
 def daily_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and lower-cased hashtag: tweets carrying it and distinct authors."""
     return tweets.daily_hashtag_counts(clean_tweets(spark, folder))
+
+
+def user_profile_history(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Every screen name and description that a user had, and when; stored as a table."""
+    valid = tweets.filter_tagged_tweets(raw_tweets(spark, folder))
+    path = f"{run_dir or stages.new_run_dir(spark, 'profile-history')}/profile_history"
+    return stages.materialize(spark, path, lambda: tweets.profile_history(tweets.user_sightings(valid)))

@@ -1,12 +1,15 @@
-"""What each day's tweets were about."""
+"""What tweets are about, which hashtags belong together and which tweets will spread."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpflow.functions.text import strip_urls
 from chirpflow.functions.times import epoch_seconds, parse_tweet_time
+from chirpflow.operators import forecasts, hashtags
 from chirpflow.operators import text as textops
 from chirpflow.plans.text import text_rows
 from chirpflow.sources import lexicons
@@ -62,3 +65,15 @@ def daily_topics(spark: SparkSession, folder: str) -> DataFrame:
     stop = lexicons.stop_words(spark, folder)
     tweets = checkpointed(strongest_captures(raw_tweets(spark, folder), stop))
     return topics_by_day(tweets, stop, lexicons.banned_words(spark, folder))
+
+
+def related_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """For each hashtag the five others that most often share its tweets."""
+    return hashtags.related_hashtags(raw_tweets(spark, folder))
+
+
+def forecast_retweets(
+    spark: SparkSession, folder: str, cutoff: datetime = datetime(2026, 3, 23, tzinfo=timezone.utc)
+) -> DataFrame:
+    """How often English tweets from ``cutoff`` on will be retweeted, judged by those before it."""
+    return forecasts.forecast_retweets(forecasts.observed_tweets(raw_tweets(spark, folder)), cutoff)

@@ -79,9 +79,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """``rows`` stored in the shared checkpoint folder, so that repeated steps start from there."""
-    work_root(rows.sparkSession)
-    return rows.checkpoint()
+    """``rows`` stored as a table in the shared folder, so that repeated steps start from there.
+
+    A table has its real size. ``DataFrame.checkpoint`` would keep the estimate, which every
+    join multiplies, until planning alone takes minutes.
+    """
+    spark = rows.sparkSession
+    path = f"{new_run_dir(spark, 'step')}/rows"
+    write_stage(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:

@@ -17,6 +17,8 @@ distinct ids; on a cluster, use the RocksDB state store provider
 - ``stream_latest_profiles`` merges each batch's best profile sightings into
   the users table: every batch writes a new complete version, the merge of the
   previous version and the batch, and readers take the newest version.
+- ``stream_tag_activity`` stores who used which hashtag when, batch by batch; trends
+  are counted from it, so late tweets and repeats need no state.
 
 ``run_*`` functions process everything available and then stop
 (``availableNow``), which is also how a scheduled incremental run works.
@@ -29,13 +31,14 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.operators import tweets
+from chirpflow.operators import hashtags, tweets
 from chirpflow.plans.text import TEXT_FEATURE_COLUMNS, text_feature_table, text_rows
 from chirpflow.schemas import SIGHTING_SCHEMA, TEXT_FEATURE_SCHEMA, TWEET_SCHEMA
 from chirpflow.sources import lexicons, stages
 
 BATCH_PREFIX = "batch-"
 VERSION_PREFIX = "version-"
+ACTIVITY_SCHEMA = "slot long, tag string, author string"
 
 
 def one_file_glob(path: str) -> str:
@@ -157,6 +160,20 @@ def stream_latest_profiles(stream: DataFrame, table: str, checkpoint: str):
     )
 
 
+def stream_tag_activity(stream: DataFrame, table: str, checkpoint: str):
+    """Start storing who used which hashtag in which six hours in ``table``."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        stages.materialize(batch.sparkSession, _batch_folder(table, batch_id), lambda: hashtags.tag_activity(batch))
+
+    return (
+        stream.writeStream.foreachBatch(store)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 # ----------------------------------------------------------------------------
 # Run to completion over a source folder or glob
 
@@ -203,27 +220,48 @@ def run_latest_profiles(
     return read_latest_version(spark, table)
 
 
+def run_trending_hashtags(
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    table = f"{out_dir}/tag_activity"
+    query = stream_tag_activity(
+        read_tweet_stream(spark, source, max_files_per_trigger), table, f"{out_dir}/_progress"
+    )
+    _run_available(query)
+    return hashtags.trending_hashtags(read_batch_table(spark, table, ACTIVITY_SCHEMA))
+
+
+# ----------------------------------------------------------------------------
+# Registered queries. Called again with the same ``run_dir``, each goes on from its last
+# finished batch; without one it starts afresh.
+
+
 def _source(folder: str) -> str:
     return one_file_glob(f"{folder}/raw_tweets.parquet")
 
 
-def stream_build_tweets(spark: SparkSession, folder: str) -> DataFrame:
+def stream_build_tweets(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """The clean tweet table, maintained by a stream over ``raw_tweets``."""
-    return run_clean_tweets(spark, _source(folder), stages.new_run_dir(spark, "stream-tweets"))
+    return run_clean_tweets(spark, _source(folder), run_dir or stages.new_run_dir(spark, "stream-tweets"))
 
 
-def stream_text_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text_feature_table(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """The text feature table, maintained by a stream over ``raw_tweets``."""
     return run_text_features(
         spark,
         _source(folder),
         lexicons.stop_words(spark, folder),
         lexicons.banned_words(spark, folder),
-        stages.new_run_dir(spark, "stream-text"),
+        run_dir or stages.new_run_dir(spark, "stream-text"),
     )
 
 
-def upsert_latest_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_latest_profiles(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """The users table, merged batch by batch from a stream over ``raw_tweets``."""
-    users = run_latest_profiles(spark, _source(folder), stages.new_run_dir(spark, "stream-users"))
+    users = run_latest_profiles(spark, _source(folder), run_dir or stages.new_run_dir(spark, "stream-users"))
     return users.select(*[F.col(f.name) for f in SIGHTING_SCHEMA.fields])
+
+
+def trending_hashtags(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Per 24-hour window the ten hashtags that gained the most users, from a stream over ``raw_tweets``."""
+    return run_trending_hashtags(spark, _source(folder), run_dir or stages.new_run_dir(spark, "stream-trends"))
