@@ -3,11 +3,10 @@
 Word lists are tables, so membership is a join: a text's words are exploded,
 matched against the list and aggregated back to one row per input row. Spark
 chooses the join from the list's size.
-The aggregation groups by the row's key together with the columns it
-carries, so it needs no join back to the input. When the input is
-already partitioned by its key (as after deduplication by tweet id), Spark
-adds no shuffle for it at all; otherwise each row is first collapsed map-side,
-so only one row per input row crosses the network.
+A row's other columns travel once, in a row of their own beside those of its
+words, which hold only the key; so a long text is not copied for each of its
+words, and nothing is joined back. When the input is already partitioned by
+its key (as after deduplication by tweet id), Spark adds no shuffle at all.
 """
 
 from __future__ import annotations
@@ -39,9 +38,26 @@ def remove_stop_words(tokens: DataFrame, stop: DataFrame, term: str = "term") ->
     return tokens.join(sw, F.lower(F.col(term)) == F.col("_stop"), "left_anti")
 
 
-def _mark_stop(exploded: DataFrame, stop: DataFrame, term: str) -> DataFrame:
-    sw = stop.select(F.col("word").alias("_stop"))
-    return exploded.join(sw, F.lower(F.col(term)) == F.col("_stop"), "left")
+def _matched_words(df: DataFrame, found: Column, entries: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """``key, _row, _pos, _term, _listed``: each row of ``df`` once, and one row for each of its ``found`` words.
+
+    ``_row`` holds the other columns and is null for words; ``_listed`` tells whether
+    a word's lower case is among ``entries``.
+    """
+    carried = F.struct(*(c for c in df.columns if c not in key))
+    nothing = F.lit(None).cast(df.select(carried).schema[0].dataType)
+    # Rows without a word get a text of their own to be matched by, so that a join that shuffles spreads them.
+    unlisted = F.concat_ws("\n", F.lit(""), *(F.col(k).cast("string") for k in key))
+    whole = F.array(F.struct(carried.alias("_row"), F.lit(-1).alias("_pos"), unlisted.alias("_term")))
+    each = F.transform(found, lambda w, i: F.struct(nothing.alias("_row"), i.alias("_pos"), w.alias("_term")))
+    rows = df.select(*key, F.inline(F.flatten(F.array_compact(F.array(whole, each)))))
+    entry = entries.select(F.col("word").alias("_entry"))
+    matched = rows.join(entry, F.lower("_term") == F.col("_entry"), "left")
+    return matched.withColumn("_listed", F.col("_entry").isNotNull()).drop("_entry")
+
+
+def _carried(df: DataFrame, key: tuple[str, ...]) -> list[Column]:
+    return [F.col(c) if c in key else F.col(f"_row.{c}").alias(c) for c in df.columns]
 
 
 def term_frequencies(
@@ -50,24 +66,23 @@ def term_frequencies(
     text: str = "text",
     out: str = "freqmap",
     fold_case: bool = False,
+    key: tuple[str, ...] = ("id",),
 ) -> DataFrame:
     """Adds ``out``: JSON object of each non-stop word's count in ``text``.
 
     Keys keep case unless ``fold_case``; they are sorted in code-point order.
     A text without remaining words gives ``{}`` and a null text gives null.
-    ``df`` must have a unique key among its columns (a tweet id after
+    ``key`` names the columns that tell the rows of ``df`` apart (a tweet id after
     deduplication, or a row number).
     """
-    cols = df.columns
-    x = _mark_stop(df.select(*cols, F.explode_outer(words(F.col(text))).alias("_term")), stop, "_term")
-    kept = F.when(F.col("_stop").isNull(), F.col("_term"))
-    if fold_case:
-        kept = F.lower(kept)
-    counts = x.groupBy(*cols, kept.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    x = _matched_words(df, words(F.col(text)), stop, key)
+    kept = F.when(F.col("_row").isNull() & ~F.col("_listed"), F.lower("_term") if fold_case else F.col("_term"))
+    row = F.first("_row", ignorenulls=True).alias("_row")
+    counts = x.groupBy(*key, kept.alias("_k")).agg(F.count(F.lit(1)).alias("_n"), row)
     entries = F.collect_list(F.when(F.col("_k").isNotNull(), F.struct("_k", "_n")))
-    per_row = counts.groupBy(*cols).agg(F.array_sort(entries).alias("_e"))
+    per_row = counts.groupBy(*key).agg(F.array_sort(entries).alias("_e"), row).select(*_carried(df, key), "_e")
     freq = F.when(F.col(text).isNotNull(), F.to_json(F.map_from_entries(F.col("_e"))))
-    return per_row.select(*cols, freq.alias(out))
+    return per_row.select(*df.columns, freq.alias(out))
 
 
 def impact_score(
@@ -77,6 +92,7 @@ def impact_score(
     counters: tuple[str, str, str] = ("favorite_count", "followers_count", "retweet_count"),
     words_out: str = "words",
     out: str = "impact",
+    key: tuple[str, ...] = ("id",),
 ) -> DataFrame:
     """Adds ``words_out`` and ``out``.
 
@@ -84,17 +100,16 @@ def impact_score(
     case is not a stop word; ``out`` is that count times the sum of the three
     counters, exact in 64-bit integers and given as a double. Null text gives
     null for both; a null counter gives a null impact (so does an overflow).
+    ``key`` names the columns that tell the rows of ``df`` apart.
     """
-    cols = df.columns
-    stripped = words(strip_urls(F.col(text), "narrow"))
-    x = _mark_stop(df.select(*cols, F.explode_outer(stripped).alias("_term")), stop, "_term")
-    counted = F.count_if(F.col("_term").isNotNull() & F.col("_stop").isNull())
-    per_row = x.groupBy(*cols).agg(counted.alias("_w"))
+    x = _matched_words(df, words(strip_urls(F.col(text), "narrow")), stop, key)
+    counted = F.count_if(F.col("_row").isNull() & ~F.col("_listed")).alias("_w")
+    per_row = x.groupBy(*key).agg(counted, F.first("_row", ignorenulls=True).alias("_row")).select(*_carried(df, key), "_w")
     n_words = F.when(F.col(text).isNotNull(), F.col("_w").cast("int"))
     fav, fl, rt = (F.col(c) for c in counters)
     engagement = F.try_add(F.try_add(fav, fl), rt)
     impact = F.try_multiply(n_words.cast("bigint"), engagement).cast("double")
-    return per_row.select(*cols, n_words.alias(words_out), impact.alias(out))
+    return per_row.select(*df.columns, n_words.alias(words_out), impact.alias(out))
 
 
 def _censor_fold(hits: Column, text: Column, mode: str) -> Column:
@@ -120,25 +135,22 @@ def censor(
     text: str = "text",
     out: str = "censored",
     mode: str = "substring",
+    key: tuple[str, ...] = ("id",),
 ) -> DataFrame:
     """Adds ``out``: ``text`` with banned words masked, keeping its length.
 
     Candidates are ASCII letter-and-digit runs of at least three characters
     whose lower case is banned. ``mode="substring"`` then replaces every
     occurrence of each candidate's exact spelling, in token order, even inside
-    other words; ``mode="token"`` masks whole runs only.
+    other words; ``mode="token"`` masks whole runs only. ``key`` names the
+    columns that tell the rows of ``df`` apart.
     """
-    cols = df.columns
-    x = df.select(*cols, F.posexplode_outer(alnum_runs(F.col(text))).alias("_pos", "_tok"))
-    ban = banned.select(F.col("word").alias("_ban"))
-    x = x.join(
-        ban,
-        (F.lower(F.col("_tok")) == F.col("_ban")) & (F.length(F.col("_tok")) >= MIN_CENSOR_LENGTH),
-        "left",
-    )
-    hits = F.collect_list(F.when(F.col("_ban").isNotNull(), F.struct("_pos", "_tok")))
-    per_row = x.groupBy(*cols).agg(F.array_sort(hits).alias("_hits"))
-    return per_row.select(*cols, _censor_fold(F.col("_hits"), F.col(text), mode).alias(out))
+    long_enough = banned.where(F.length("word") >= MIN_CENSOR_LENGTH)
+    x = _matched_words(df, alnum_runs(F.col(text)), long_enough, key)
+    hit = F.struct("_pos", F.col("_term").alias("_tok"))
+    hits = F.array_sort(F.collect_list(F.when(F.col("_row").isNull() & F.col("_listed"), hit))).alias("_hits")
+    per_row = x.groupBy(*key).agg(hits, F.first("_row", ignorenulls=True).alias("_row")).select(*_carried(df, key), "_hits")
+    return per_row.select(*df.columns, _censor_fold(F.col("_hits"), F.col(text), mode).alias(out))
 
 
 def topic_tfidf(

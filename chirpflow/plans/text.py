@@ -114,13 +114,13 @@ def impact_table(base: DataFrame, stop: DataFrame) -> DataFrame:
 
 
 def numbered_rows(df: DataFrame) -> DataFrame:
-    """Every row with a unique ``_row`` number, clustered by it.
+    """Every row with a unique ``_row_number``, clustered by it.
 
     Per-row results over a table with repeated rows need a row key. Clustering
     once by that key lets the later lexicon joins and regrouping reuse the
     partitioning instead of shuffling per step.
     """
-    return df.withColumn("_row", F.monotonically_increasing_id()).repartition("_row")
+    return df.withColumn("_row_number", F.monotonically_increasing_id()).repartition("_row_number")
 
 
 # ----------------------------------------------------------------------------
@@ -173,7 +173,7 @@ def remove_stop_words(spark: SparkSession, folder: str) -> DataFrame:
 def _term_frequencies(spark: SparkSession, folder: str, fold_case: bool) -> DataFrame:
     rows = numbered_rows(raw_tweets(spark, folder).select("id", "text"))
     tf = textops.term_frequencies(
-        rows, lexicons.stop_words(spark, folder), text="text", fold_case=fold_case
+        rows, lexicons.stop_words(spark, folder), text="text", fold_case=fold_case, key=("_row_number",)
     )
     return tf.select("id", "freqmap")
 
@@ -197,13 +197,13 @@ def impact_score(spark: SparkSession, folder: str) -> DataFrame:
             "retweet_count",
         )
     )
-    scored = textops.impact_score(rows, lexicons.stop_words(spark, folder))
+    scored = textops.impact_score(rows, lexicons.stop_words(spark, folder), key=("_row_number",))
     return scored.select("id", "words", "impact")
 
 
 def _censor(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     rows = numbered_rows(raw_tweets(spark, folder).select("id", "text"))
-    out = textops.censor(rows, lexicons.banned_words(spark, folder), text="text", mode=mode)
+    out = textops.censor(rows, lexicons.banned_words(spark, folder), text="text", mode=mode, key=("_row_number",))
     return out.select("id", "text", "censored")
 
 

@@ -29,7 +29,7 @@ def strongest_captures(raw: DataFrame, stop: DataFrame) -> DataFrame:
     total = F.try_add(F.try_add(*(F.col(c) for c in counters[:2])), F.col(counters[2]))
     best = F.max(F.struct(total.alias("total"), *counters)).alias("best")
     seen = rows.groupBy("id", "text", "created_at").agg(best).select("id", "text", "created_at", "best.*").drop("total")
-    scored = textops.impact_score(seen, stop)
+    scored = textops.impact_score(seen, stop, key=("id", "text", "created_at"))
     order = F.struct(F.col("impact").isNull(), -F.col("impact"), "text", "created_at")
     first = scored.groupBy("id").agg(F.min_by(F.struct("text", "created_at", "impact"), order).alias("row"))
     day = F.date_from_unix_date(F.floor(epoch_seconds(parse_tweet_time(F.col("row.created_at"))) / 86400).cast("int"))

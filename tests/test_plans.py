@@ -102,6 +102,12 @@ def test_text_job_shuffles_only_to_deduplicate(spark):
     assert plan.count("BroadcastHashJoin") == 3
 
 
+def test_words_travel_without_their_texts(spark):
+    plan = plan_text(text.text_features(spark, data_folder("sf0.001")), "simple")
+    beside = re.findall(r"\), \[([^\]]*)\], false, \[_row#", plan)
+    assert len(beside) == 3 and all(re.fullmatch(r"id#\d+L", columns) for columns in beside), beside
+
+
 def test_raw_scan_is_declared_schema(spark):
     df = raw_tweets(spark, data_folder("sf0.001"))
     assert "retweeted_status" in df.columns and df.schema["user"].dataType.names[0] == "id"
