@@ -18,6 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+LARGE_ROW_GROUPS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.block.row.count.limit": "256",
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -99,6 +105,15 @@ def write_stage(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_large_rows(df: DataFrame, path: str) -> None:
+    """Write ``df``, whose rows may hold megabytes each, in small row groups.
+
+    Spark reads up to 4096 rows of a row group at once, and by default writes at least
+    100 before it looks at their size; with such rows either fills an executor's memory.
+    """
+    df.write.options(**LARGE_ROW_GROUPS).parquet(path)
+
+
 def materialize(
     spark: SparkSession,
     path: str,
