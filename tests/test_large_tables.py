@@ -6,11 +6,12 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from chirpflow.operators import interactions
 from chirpflow.plans import graph
 from tests.rows import tweet, tweets_df
 
 
-@pytest.mark.parametrize("query", [graph.run_dump_etl], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [graph.run_dump_etl, graph.build_pair_features], ids=lambda q: q.__name__)
 def test_pair_tables_are_stored_in_small_row_groups(spark, scratch, query):
     # Made-up replies to one user.
     raw = tweets_df(spark, [tweet(k, user=str(k + 10), reply_to="1") for k in range(600)])
@@ -23,3 +24,18 @@ def test_pair_tables_are_stored_in_small_row_groups(spark, scratch, query):
     assert stored.count() == 600
     files = [f.removeprefix("file://") for f in stored.inputFiles()]
     assert duckdb.execute("SELECT max(row_group_num_rows) FROM parquet_metadata(?)", [files]).fetchone()[0] <= 256
+
+
+def test_each_end_keeps_its_own_bag_whichever_is_larger(spark):
+    large, small = [f"t{k}" for k in range(5000)], ["a", "b"]
+    bags = spark.createDataFrame([("5", large), ("3", small), ("7", small[:1])], "user_id_str string, hash array<string>")
+    pairs = spark.createDataFrame([("3", "5"), ("5", "7"), ("5", "5"), ("5", "9"), ("1", "3"), ("1", "9")], "uid string, cid string")
+    found = {(r.uid, r.cid): (r.uid_hash, r.cid_hash) for r in interactions.attach_hashtag_bags(pairs, bags).collect()}
+    assert found == {
+        ("3", "5"): (small, large),
+        ("5", "7"): (large, small[:1]),
+        ("5", "5"): (large, large),
+        ("5", "9"): (large, None),
+        ("1", "3"): (None, small),
+        ("1", "9"): (None, None),
+    }
