@@ -11,7 +11,7 @@ from chirpflow.plans import graph
 from tests.rows import tweet, tweets_df
 
 
-@pytest.mark.parametrize("query", [graph.run_dump_etl, graph.build_pair_features], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [graph.run_dump_etl, graph.build_pair_features, graph.encode_pair_features], ids=lambda q: q.__name__)
 def test_pair_tables_are_stored_in_small_row_groups(spark, scratch, query):
     # Made-up replies to one user.
     raw = tweets_df(spark, [tweet(k, user=str(k + 10), reply_to="1") for k in range(600)])
