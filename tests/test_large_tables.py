@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators import interactions
 from chirpflow.plans import graph
+from chirpflow.sources import stages
 from tests.rows import tweet, tweets_df
 
 
@@ -39,3 +40,13 @@ def test_each_end_keeps_its_own_bag_whichever_is_larger(spark):
         ("1", "3"): (None, small),
         ("1", "9"): (None, None),
     }
+
+
+def test_contacts_are_exported_without_storing_bags_for_each_pair(spark, scratch):
+    raw = tweets_df(spark, [tweet(k, user=str(k % 3), reply_to=str((k + 1) % 3)) for k in range(12)])
+    popular = spark.createDataFrame([("news",)], "tag string")
+    cells = graph.graph_stages(spark, raw, popular, f"{scratch}/cells", "contact_cells")["contact_cells"]
+    assert not stages.path_exists(spark, f"{scratch}/cells/pair_features")
+    whole = graph.graph_stages(spark, raw, popular, f"{scratch}/all")
+    assert stages.is_complete(spark, f"{scratch}/all/pair_features")
+    assert sorted(map(tuple, cells.collect())) == sorted(map(tuple, whole["contact_cells"].collect()))
