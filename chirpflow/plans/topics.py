@@ -41,8 +41,10 @@ def topics_by_day(tweets: DataFrame, stop: DataFrame, banned: DataFrame, terms:
 
     ``tweets`` has ``id, day, text, impact``. Words are ranked by their count times the logarithm of how
     rare tweets with them are on that day. Only the texts of listed tweets are joined back and censored.
+    Tweets are dealt out by id before they are cut into words, so that words are counted where they
+    are and only the counts, and the words listed, are shuffled.
     """
-    worded = tweets.select("id", "day", "impact", strip_urls(F.col("text"), "full").alias("text"))
+    worded = tweets.repartition("id").select("id", "day", "impact", strip_urls(F.col("text"), "full").alias("text"))
     words = textops.remove_stop_words(textops.tokenize(worded, keep=("id", "day", "impact")), stop)
     held = words.groupBy("day", "term", "id").agg(F.count("*").alias("n"), F.first("impact").alias("impact"))
     by_term = held.groupBy("day", "term").agg(F.sum("n").alias("used"), F.count("*").alias("holding"))
@@ -52,7 +54,7 @@ def topics_by_day(tweets: DataFrame, stop: DataFrame, banned: DataFrame, terms:
     top = by_term.join(sizes, "day").select("day", "term", score.alias("score"))
     top = top.withColumn("term_rank", F.row_number().over(best_first)).where(F.col("term_rank") <= terms)
     by_impact = Window.partitionBy("day", "term").orderBy(F.desc_nulls_last("impact"), "id")
-    listed = held.drop("n").join(top, ["day", "term"]).withColumn("tweet_rank", F.row_number().over(by_impact))
+    listed = held.drop("n").join(F.broadcast(top), ["day", "term"]).withColumn("tweet_rank", F.row_number().over(by_impact))
     listed = listed.where(F.col("tweet_rank") <= each)
     shown = textops.censor(tweets.select("id", "text").join(listed.select("id").distinct(), "id", "left_semi"), banned)
     return listed.join(shown.select("id", "censored"), "id").select(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from chirpflow.operators import interactions
-from chirpflow.plans import graph
+from chirpflow.plans import graph, topics
 from chirpflow.sources import stages
 from tests.rows import tweet, tweets_df
+from tests.test_plans import plan_text
 
 
 @pytest.mark.parametrize("query", [graph.run_dump_etl, graph.build_pair_features, graph.encode_pair_features], ids=lambda q: q.__name__)
@@ -50,3 +53,11 @@ def test_contacts_are_exported_without_storing_bags_for_each_pair(spark, scratch
     whole = graph.graph_stages(spark, raw, popular, f"{scratch}/all")
     assert stages.is_complete(spark, f"{scratch}/all/pair_features")
     assert sorted(map(tuple, cells.collect())) == sorted(map(tuple, whole["contact_cells"].collect()))
+
+
+def test_topic_words_are_counted_before_they_are_shuffled(spark):
+    day = dt.date(2026, 3, 2)
+    tweets = spark.createDataFrame([(1, day, "tea and cake", 1.0)], "id long, day date, text string, impact double")
+    words = spark.createDataFrame([("and",)], "word string")
+    plan = plan_text(topics.topics_by_day(tweets, F.broadcast(words), F.broadcast(words)), "simple")
+    assert "hashpartitioning(day#" in plan and not [x for x in plan.split("Exchange hashpartitioning(")[1:] if "id#" in x.split(")")[0] and "term#" in x.split(")")[0]]
