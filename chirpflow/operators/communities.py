@@ -26,7 +26,7 @@ def _moved(ties: DataFrame, members: DataFrame, everything: int, step: int) -> D
     A community suits a member by the weight of their ties to it, less what
     chance would give between the two. Equal ones go to the smallest id.
     """
-    places = members.select(F.col("member").alias("two"), "community")
+    places = members.select(F.col("member").alias("two"), "community").hint("merge")
     toward = ties.where("one <> two").join(places, "two").groupBy(F.col("one").alias("member"), "community").agg(F.sum("weight").alias("near"))
     stay = members.select("member", "community", F.lit(0).cast("long").alias("near"))
     options = toward.union(stay).groupBy("member", "community").agg(F.sum("near").alias("near"))
@@ -35,14 +35,14 @@ def _moved(ties: DataFrame, members: DataFrame, everything: int, step: int) -> D
     others = F.col("size") - F.when(F.col("community") == F.col("own"), F.col("degree")).otherwise(0)
     suits = F.col("near") - F.col("degree").cast("double") * others / F.lit(everything)
     best = F.min_by("community", F.struct(-suits, F.col("community") != F.col("own"), "community"))
-    chosen = options.join(sizes, "community").join(own, "member").groupBy("member", "degree", "own").agg(best.alias("best"))
+    chosen = options.join(sizes.hint("merge"), "community").join(own.hint("merge"), "member").groupBy("member", "degree", "own").agg(best.alias("best"))
     moves = F.pmod(F.xxhash64("member", F.lit(step)), F.lit(2)) == 0
     return chosen.select("member", F.when(moves, F.col("best")).otherwise(F.col("own")).alias("community"), "degree")
 
 
 def _modularity(ties: DataFrame, members: DataFrame, everything: int) -> float:
     """The share of ties inside communities, less the share that chance would give; from whole numbers, so repeatable."""
-    one, two = (members.select(F.col("member").alias(end), F.col("community").alias(f"in_{end}")) for end in ("one", "two"))
+    one, two = (members.select(F.col("member").alias(end), F.col("community").alias(f"in_{end}")).hint("merge") for end in ("one", "two"))
     inside = ties.join(one, "one").join(two, "two").where("in_one = in_two").agg(F.sum("weight")).first()[0] or 0
     size = F.sum("degree").cast("decimal(19,0)")
     squares = members.groupBy("community").agg(size.alias("size")).agg(F.sum(F.col("size") * F.col("size"))).first()[0] or 0
@@ -56,7 +56,8 @@ def user_communities(reacted: DataFrame, store: Callable[[DataFrame], DataFrame]
     would have it. Once that gains less than ``precision``, each community becomes one member
     of a smaller graph, and the same goes on there until nothing is gained.
     Ties and communities only meet in joins and sums, which Spark combines and splits,
-    so neither a user whom everybody knows nor a large community fills one task.
+    so neither a user whom everybody knows nor a large community fills one task. The many joins
+    merge sorted tables: to broadcast one, Spark would collect it on the driver each time.
     """
     ties = store(_ties(reacted))
     everything = ties.agg(F.sum("weight")).first()[0]
@@ -78,10 +79,10 @@ def user_communities(reacted: DataFrame, store: Callable[[DataFrame], DataFrame]
         if kept is None or best - reached <= precision:
             break
         reached = best
-        place = kept.select("member", "community")
+        place = kept.select("member", "community").hint("merge")
         users = store(users.join(place, "member").select("user", F.col("community").alias("member")))
-        one, two = (place.withColumnsRenamed({"member": end, "community": f"in_{end}"}) for end in ("one", "two"))
+        one, two = (place.withColumnsRenamed({"member": end, "community": f"in_{end}"}).hint("merge") for end in ("one", "two"))
         joined = ties.join(one, "one").join(two, "two").groupBy(F.col("in_one").alias("one"), F.col("in_two").alias("two"))
         ties = store(joined.agg(F.sum("weight").alias("weight")))
     named = users.groupBy("member").agg(F.min("user").alias("community"), F.count("*").alias("members"))
-    return users.join(named, "member").select(F.col("user").alias("user_id_str"), "community", "members")
+    return users.join(named.hint("merge"), "member").select(F.col("user").alias("user_id_str"), "community", "members")

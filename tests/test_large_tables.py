@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from chirpflow.operators import interactions
+from chirpflow.operators import communities, interactions
 from chirpflow.plans import graph, topics
 from chirpflow.sources import stages
 from tests.rows import tweet, tweets_df
@@ -61,3 +61,9 @@ def test_topic_words_are_counted_before_they_are_shuffled(spark):
     words = spark.createDataFrame([("and",)], "word string")
     plan = plan_text(topics.topics_by_day(tweets, F.broadcast(words), F.broadcast(words)), "simple")
     assert "hashpartitioning(day#" in plan and not [x for x in plan.split("Exchange hashpartitioning(")[1:] if "id#" in x.split(")")[0] and "term#" in x.split(")")[0]]
+
+
+def test_moves_between_communities_send_no_table_to_the_driver(spark):
+    ties = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "one string, two string, weight long")
+    members = spark.createDataFrame([("a", "a", 1), ("b", "b", 1)], "member string, community string, degree long")
+    assert "Broadcast" not in plan_text(communities._moved(ties, members, 2, 1), "simple")
