@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from chirpflow.operators import communities, interactions
+from chirpflow.operators import communities, interactions, network
 from chirpflow.plans import graph, topics
 from chirpflow.sources import stages
 from tests.rows import tweet, tweets_df
@@ -67,3 +67,10 @@ def test_moves_between_communities_send_no_table_to_the_driver(spark):
     ties = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "one string, two string, weight long")
     members = spark.createDataFrame([("a", "a", 1), ("b", "b", 1)], "member string, community string, degree long")
     assert "Broadcast" not in plan_text(communities._moved(ties, members, 2, 1), "simple")
+
+
+def test_suggested_pairs_meet_few_other_tables(spark):
+    known = spark.createDataFrame([("a", "b"), ("b", "a")], "user string, contact string")
+    plan = plan_text(network.suggest_contacts(known, stages.checkpointed), "simple")
+    # Two put each member's best-connected contact beside them, one forms the pairs, and two look these up.
+    assert plan.count("Join") == 5
