@@ -45,6 +45,14 @@ def test_each_end_keeps_its_own_bag_whichever_is_larger(spark):
     }
 
 
+def test_bags_are_copied_no_more_often_when_they_grow(spark):
+    def copied(tags):
+        bags = spark.range(1).select(F.lit("5").alias("user_id_str"), F.array_repeat(F.lit("tea"), tags).alias("hash"))
+        return interactions.bag_copies(bags).agg(F.sum(F.size("hash"))).first()[0]
+
+    assert copied(200_000) <= 10 * copied(20_000)
+
+
 def test_contacts_are_exported_without_storing_bags_for_each_pair(spark, scratch):
     raw = tweets_df(spark, [tweet(k, user=str(k % 3), reply_to=str((k + 1) % 3)) for k in range(12)])
     popular = spark.createDataFrame([("news",)], "tag string")
