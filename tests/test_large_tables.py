@@ -30,6 +30,17 @@ def test_pair_tables_are_stored_in_small_row_groups(spark, scratch, query):
     assert duckdb.execute("SELECT max(row_group_num_rows) FROM parquet_metadata(?)", [files]).fetchone()[0] <= 256
 
 
+def test_a_bag_repeated_in_many_pairs_is_stored_in_little_space(spark, scratch):
+    # Made-up tags.
+    tags = F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda k: F.substring(F.md5(k.cast("string")), 1, 6))
+
+    def stored(pairs):
+        stages.write_large_rows(spark.range(0, pairs, 1, 1).select("id", tags.alias("hash")), f"{scratch}/{pairs}")
+        return duckdb.execute("SELECT sum(total_compressed_size) FROM parquet_metadata(?)", [f"{scratch}/{pairs}/*.parquet"]).fetchone()[0]
+
+    assert stored(40) < 2 * stored(1)
+
+
 def test_each_end_keeps_its_own_bag_whichever_is_larger(spark):
     large, small = [f"t{k}" for k in range(5000)], ["a", "b"]
     bags = spark.createDataFrame([("5", large), ("3", small), ("7", small[:1])], "user_id_str string, hash array<string>")
